@@ -157,6 +157,7 @@ def future_scoring_run(
 def append_scores(scores: DataFrame, path: str) -> DataFrame:
     """Add scores to a score table keyed by (payment_id, model_version); a rerun replaces its rows."""
     spark = scores.sparkSession
+    checkpoint_root(spark)
     try:
         existing = spark.read.parquet(path)
     except Exception:
@@ -235,3 +236,24 @@ def expanding_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
 def gapped_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Time-series folds with a one-day gap and a seven-day test horizon."""
     return MD.gapped_folds(load_payments(spark, data_dir), k)
+
+
+SMOTE_INPUTS = ("amount", "consumer_age", "consumer_phone_age", "merchant_account_age", "ltv")
+
+
+def standardized_training_rows(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, cols=SMOTE_INPUTS) -> DataFrame:
+    """Training payments with ``cols`` median-imputed and standardized on training statistics, plus ``label``."""
+    train = _train_rows(spark, data_dir, cutoff).withColumn("label", C.label())
+    stats = MD.median_and_scale_stats(train, cols)
+    out = [
+        ((F.coalesce(C.clean_double(c), F.lit(stats[c][0])) - F.lit(stats[c][1])) / F.lit(stats[c][2])).alias(c)
+        for c in cols
+    ]
+    return train.select("payment_id", "label", *out)
+
+
+def smote_oversample(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, ratio: float = 1.0, seed: int = 42) -> DataFrame:
+    """Training rows plus synthetic fraud rows between real fraud rows and their nearest fraud neighbours."""
+    from payrisk.operators.resampling import smote
+
+    return smote(standardized_training_rows(spark, data_dir, cutoff), SMOTE_INPUTS, ratio, 5, seed)

@@ -12,6 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrisk.session import checkpoint_root
+
 METRICS_SCHEMA = "dataset string, metric string, value double"
 
 
@@ -45,6 +47,7 @@ def append_history(history: DataFrame, path: str, run_key: str = "run_start") ->
     so rerunning a batch never duplicates its row.
     """
     spark = history.sparkSession
+    checkpoint_root(spark)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     rows = history.withColumn("run_date", F.to_date(run_key))
     try:
