@@ -160,7 +160,7 @@ def prior_velocity(df: DataFrame, widths: Mapping[str, int] | None = None) -> Da
 
 
 def shifted_velocity(df: DataFrame, widths: Mapping[str, int] | None = None) -> DataFrame:
-    """Velocity as first coded in the original scripts: counts include the current payment.
+    """Legacy velocity counts that include the current payment (kept for comparison with older models).
 
     With the consumer's payments ordered by (time, id), ``m`` counts those at or
     before this one whose time is after ``t - w``; the value is ``m - 1`` when the

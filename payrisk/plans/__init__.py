@@ -10,8 +10,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
-    """Query name -> reference SQL text, for every ``.sql`` file beside the jobs."""
+def result_sql() -> dict[str, str]:
+    """Query name -> result SQL text, for every ``.sql`` file beside the jobs."""
     out = {}
     for f in resources.files(__name__).iterdir():
         if f.name.endswith(".sql"):

@@ -151,7 +151,7 @@ def setting_values(settings: DataFrame, section: str) -> dict[str, float]:
     """The settings of one section as a dict.
 
     The settings table has a fixed size (a few dozen rows), so bringing one
-    section to the driver to parameterize a plan is bounded.
+    section to the Spark driver to parameterize a plan is bounded.
     """
     rows = settings.where(F.col("section") == section).select("name", "value").collect()
     return {r["name"]: float(r["value"]) for r in rows}
