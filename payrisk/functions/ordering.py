@@ -25,17 +25,19 @@ from payrisk.functions.columns import MICROS_PER_DAY, col
 DEFAULT_BUCKETS = 200
 
 
-def _bucketize(df: DataFrame, value: Column, buckets: int, out: str) -> DataFrame:
-    """Add ``out``: a range-bucket id of ``value`` from approximate quantile edges.
+def _bucketize(df: DataFrame, value: Column, buckets: int, out: str, edges: Sequence[float] | None = None) -> DataFrame:
+    """Add ``out``: a range-bucket id of ``value``.
 
-    The edges are at most ``buckets - 1`` numbers, so bringing them to the Spark
-    driver is bounded whatever the data size. Equal values always share a
-    bucket. NULL values get bucket 0.
+    Edges are given (for values with a known range) or taken at approximate
+    quantiles; either way they are at most ``buckets - 1`` numbers, so bringing
+    them to the Spark driver is bounded whatever the data size. Equal values
+    always share a bucket. NULL values get bucket 0.
     """
     tmp = "_bk_value"
     d = df.withColumn(tmp, value.cast("double"))
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = d.agg(F.percentile_approx(F.col(tmp), probs, 10_000).alias("e")).first()["e"] if probs else None
+    if edges is None:
+        probs = [i / buckets for i in range(1, buckets)]
+        edges = d.agg(F.percentile_approx(F.col(tmp), probs, 10_000).alias("e")).first()["e"] if probs else None
     edges = sorted({float(e) for e in (edges or []) if e is not None})
     splits = [float("-inf")] + edges + [float("inf")]
     if len(splits) < 3:
@@ -52,16 +54,19 @@ def ordered_prefix(
     group: Sequence[str] = (),
     inclusive: bool = True,
     buckets: int = DEFAULT_BUCKETS,
+    edges: Sequence[float] | None = None,
 ) -> DataFrame:
     """Add running sums of ``sums`` along ``order`` (``(column, ascending)`` pairs).
 
     With ``inclusive`` the current row counts; otherwise only rows strictly
     before it in the order. The order must be total (break ties with a key)
     unless tied rows may be summed in any order. Runs per ``group`` when given.
+    ``edges`` fixes the bucket edges (in the sort direction) and saves the
+    quantile pass when the value range is known.
     """
     first, asc = order[0]
     bval = F.col(first).cast("double") if asc else -F.col(first).cast("double")
-    d = _bucketize(df, bval, buckets, "_pb")
+    d = _bucketize(df, bval, buckets, "_pb", edges)
     sort_cols = [F.col(c).asc_nulls_first() if a else F.col(c).desc_nulls_last() for c, a in order]
     upper = Window.currentRow if inclusive else -1
     w_in = Window.partitionBy(*group, "_pb").orderBy(*sort_cols).rowsBetween(Window.unboundedPreceding, upper)

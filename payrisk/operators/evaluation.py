@@ -20,6 +20,8 @@ from payrisk.functions.columns import zero_div
 from payrisk.functions.ordering import ordered_prefix
 
 SCORE = "fraud_probability"
+# Bucket edges for probabilities sorted from the top: 1,024 equal slices of [0, 1], negated.
+PROBABILITY_EDGES = [-(i / 1024) for i in range(1024, 0, -1)]
 
 
 def _y() -> F.Column:
@@ -69,11 +71,15 @@ def score_table(df: DataFrame, score: str = SCORE, group=()) -> DataFrame:
     """Per distinct score (per group): positives, negatives and their running sums from the top.
 
     Columns: group..., score, pos, neg, tp, fp (inclusive running sums), P, N.
+    Scores are probabilities, so the running sums use fixed slices of [0, 1]
+    (values outside still sort correctly, in the end slices) and need no
+    extra pass over the data.
     """
     per = df.where(F.col(score).isNotNull()).groupBy(*group, F.col(score).alias("s")).agg(
         F.sum(_y()).cast("bigint").alias("pos"), F.count_if(_y() == 0).cast("bigint").alias("neg")
     )
-    cum = ordered_prefix(per, [("s", False)], {"tp": F.col("pos"), "fp": F.col("neg")}, group=group, inclusive=True)
+    cum = ordered_prefix(per, [("s", False)], {"tp": F.col("pos"), "fp": F.col("neg")}, group=group, inclusive=True,
+                         edges=PROBABILITY_EDGES)
     tot = per.groupBy(*group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     tot = F.broadcast(tot) if not group else tot
     return cum.join(tot, list(group), "left") if group else cum.crossJoin(tot)
