@@ -55,6 +55,7 @@ def ordered_prefix(
     inclusive: bool = True,
     buckets: int = DEFAULT_BUCKETS,
     edges: Sequence[float] | None = None,
+    totals: bool = False,
 ) -> DataFrame:
     """Add running sums of ``sums`` along ``order`` (``(column, ascending)`` pairs).
 
@@ -62,26 +63,33 @@ def ordered_prefix(
     before it in the order. The order must be total (break ties with a key)
     unless tied rows may be summed in any order. Runs per ``group`` when given.
     ``edges`` fixes the bucket edges (in the sort direction) and saves the
-    quantile pass when the value range is known.
+    quantile pass when the value range is known. With ``totals`` each row also
+    gets ``<name>_total``, the sum over its whole group.
+
+    The input is shuffled once: bucket totals are read from the windowed rows
+    (the last running sum of each bucket), so the plan reuses that exchange
+    instead of computing the input a second time.
     """
     first, asc = order[0]
     bval = F.col(first).cast("double") if asc else -F.col(first).cast("double")
     d = _bucketize(df, bval, buckets, "_pb", edges)
     sort_cols = [F.col(c).asc_nulls_first() if a else F.col(c).desc_nulls_last() for c, a in order]
-    upper = Window.currentRow if inclusive else -1
-    w_in = Window.partitionBy(*group, "_pb").orderBy(*sort_cols).rowsBetween(Window.unboundedPreceding, upper)
+    w_in = Window.partitionBy(*group, "_pb").orderBy(*sort_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     names = list(sums)
-    d = d.withColumns({f"_v_{n}": sums[n] for n in names})
-    totals = d.groupBy(*group, "_pb").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
+    d = d.withColumns({f"_v_{n}": F.coalesce(sums[n], F.lit(0)) for n in names})
+    d = d.withColumns({f"_i_{n}": F.sum(f"_v_{n}").over(w_in) for n in names})
+    bucket_tot = d.groupBy(*group, "_pb").agg(*[F.max(f"_i_{n}").alias(f"_t_{n}") for n in names])
     w_b = Window.partitionBy(*group).orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *group, "_pb", *[F.coalesce(F.sum(f"_t_{n}").over(w_b), F.lit(0)).alias(f"_o_{n}") for n in names]
-    )
+    w_all = Window.partitionBy(*group)
+    cols = [F.coalesce(F.sum(f"_t_{n}").over(w_b), F.lit(0)).alias(f"_o_{n}") for n in names]
+    if totals:
+        cols += [F.sum(f"_t_{n}").over(w_all).alias(f"{n}_total") for n in names]
+    offsets = bucket_tot.select(*group, "_pb", *cols)
     if not group:
         offsets = F.broadcast(offsets)  # at most `buckets` rows
-    d = d.withColumns({f"_i_{n}": F.coalesce(F.sum(f"_v_{n}").over(w_in), F.lit(0)) for n in names})
     d = d.join(offsets, [*group, "_pb"], "left")
-    d = d.withColumns({n: F.col(f"_i_{n}") + F.coalesce(F.col(f"_o_{n}"), F.lit(0)) for n in names})
+    own = {n: F.col(f"_v_{n}") if not inclusive else F.lit(0) for n in names}
+    d = d.withColumns({n: F.col(f"_i_{n}") - own[n] + F.coalesce(F.col(f"_o_{n}"), F.lit(0)) for n in names})
     drop = ["_pb"] + [f"_{p}_{n}" for n in names for p in ("v", "i", "o")]
     return d.drop(*drop)
 

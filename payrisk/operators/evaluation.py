@@ -79,10 +79,8 @@ def score_table(df: DataFrame, score: str = SCORE, group=()) -> DataFrame:
         F.sum(_y()).cast("bigint").alias("pos"), F.count_if(_y() == 0).cast("bigint").alias("neg")
     )
     cum = ordered_prefix(per, [("s", False)], {"tp": F.col("pos"), "fp": F.col("neg")}, group=group, inclusive=True,
-                         edges=PROBABILITY_EDGES)
-    tot = per.groupBy(*group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    tot = F.broadcast(tot) if not group else tot
-    return cum.join(tot, list(group), "left") if group else cum.crossJoin(tot)
+                         edges=PROBABILITY_EDGES, totals=True)
+    return cum.withColumnsRenamed({"tp_total": "P", "fp_total": "N"})
 
 
 def roc_curve(df: DataFrame, score: str = SCORE) -> DataFrame:
