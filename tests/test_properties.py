@@ -65,3 +65,29 @@ def test_prevented_plus_wrongly_flagged_is_flagged(spark, data_root):
     s = load_scored_payments(spark, f"{data_root}/sf0.01")
     m = SC.monetary_impact(s).first()
     assert m["prevented"] + m["wrongly_flagged"] == m["flagged"]
+
+
+def test_approx_percentiles_within_rank_error(spark, data_root):
+    from payrisk.operators import analytics as AN
+
+    p = load_payments(spark, f"{data_root}/sf0.01")
+    amounts = sorted(r[0] for r in p.where(F.col("amount").isNotNull()).select("amount").collect())
+    n = len(amounts)
+    for r in AN.approx_amount_percentiles(p).collect():
+        rank = sum(1 for a in amounts if a <= r["amount"])
+        assert abs(rank - r["percentile"] / 100 * n) <= 0.01 * n + 1
+
+
+def test_approx_distinct_is_close_and_exact_when_small(spark, data_root):
+    from payrisk.operators import analytics as AN
+
+    p = load_payments(spark, f"{data_root}/sf0.01")
+    exact = {r["merchant_name"]: r for r in p.where(F.col("merchant_name").isNotNull()).groupBy("merchant_name").agg(
+        F.count_distinct("hashed_consumer_id").alias("c"), F.count_distinct("hashed_ip").alias("i")).collect()}
+    for r in AN.approx_distinct_consumers(p).collect():
+        e = exact[r["merchant_name"]]
+        for got, want in ((r["consumers"], e["c"]), (r["ips"], e["i"])):
+            if want < 100:
+                assert got == want
+            else:
+                assert abs(got - want) <= 0.05 * want
