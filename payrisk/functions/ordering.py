@@ -147,33 +147,33 @@ def range_counts(
     widths: Mapping[str, int],
     closed: str = "left",
     null_value: int | None = 0,
-    row_id: str = "payment_id",
 ) -> DataFrame:
     """Add, per output name, the number of the key's rows within a trailing time range.
 
     ``closed='left'`` counts other rows in ``[t - w, t)`` (rows at the same instant
     are not counted); ``closed='right'`` counts rows in ``(t - w, t]``, this one
     and same-instant rows included. Rows with a NULL key get ``null_value``.
-    ``row_id`` must be unique per row; the counts are joined back on it.
 
     Rows are partitioned by ``(key, bucket)`` with buckets as wide as the widest
-    range; every row is also sent to the next bucket as context, so each
-    bucket sees all the history its rows need. A key that holds a third of all
-    rows is therefore spread over all of its time buckets.
+    range; each row is also sent to the next bucket as context (with its other
+    columns blanked, so the copy is small), so every bucket sees all the
+    history its rows need. A key holding a third of all rows is spread over
+    all of its time buckets. The input is read once and nothing is joined back.
     """
     width = max(widths.values())
     k = col(key)
-    d = df.withColumns({"_key": k, "_b": F.floor(F.col(us) / F.lit(width)).cast("bigint"), "_rid": F.col(row_id)})
-    ctx = d.where(F.col("_key").isNotNull()).select(
-        "_key", "_rid", F.col(us).alias("_t"), F.explode(F.array(F.col("_b"), F.col("_b") + 1)).alias("_bb")
-    ).withColumn("_own", F.col("_bb") == F.floor(F.col("_t") / F.lit(width)).cast("bigint"))
-    w = Window.partitionBy("_key", "_bb").orderBy("_t")
+    d = df.withColumns({"_key": k, "_b": F.floor(F.col(us) / F.lit(width)).cast("bigint")})
+    x = d.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("_ctx"))
+    x = x.where((F.col("_ctx") == 0) | F.col("_key").isNotNull())
+    own = F.col("_ctx") == 0
+    keep = {us, "_key", "_b", "_ctx"}
+    x = x.select(*[F.col(c) if c in keep else F.when(own, F.col(c)).alias(c) for c in x.columns])
+    x = x.withColumn("_b", F.col("_b") + F.col("_ctx"))
+    w = Window.partitionBy("_key", "_b").orderBy(us)
     cnt = {}
     for name, wd in widths.items():
         frame = w.rangeBetween(-wd, -1) if closed == "left" else w.rangeBetween(-(wd - 1), 0)
-        cnt[name] = F.count(F.lit(1)).over(frame)
-    counted = ctx.withColumns(cnt).where("_own").select("_rid", *widths)
-    out = d.join(counted, "_rid", "left")
-    fill = F.lit(null_value).cast("bigint")
-    out = out.withColumns({n: F.when(F.col("_key").isNull(), fill).otherwise(F.coalesce(F.col(n), F.lit(0)).cast("bigint")) for n in widths})
-    return out.drop("_key", "_b", "_rid")
+        c = F.count(F.lit(1)).over(frame)
+        cnt[name] = F.when(F.col("_key").isNull(), F.lit(null_value).cast("bigint")).otherwise(c.cast("bigint"))
+    out = x.withColumns(cnt).where(own)
+    return out.drop("_key", "_b", "_ctx")
