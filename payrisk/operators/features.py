@@ -217,32 +217,58 @@ def trailing_time_mean(df: DataFrame, width_us: int = DAY_US) -> DataFrame:
 
 
 def consumer_sequence(df: DataFrame) -> DataFrame:
-    """Position in the consumer's history and seconds since the consumer's previous payment."""
+    """Position in the consumer's history and seconds since the consumer's previous payment.
+
+    Both come from per-(consumer, day) blocks: the position is a running count
+    (:func:`keyed_prefix`), and the previous time of a block's first payment is
+    the latest time of the consumer's earlier blocks, read from a small
+    per-block summary. No task holds a whole busy consumer.
+    """
     d = with_us(df)
-    wo = _consumer_order()
-    has_key = F.col("hashed_consumer_id").isNotNull()
+    d = keyed_prefix(d, "hashed_consumer_id", US, "payment_id", {"_seq": F.lit(1)}, inclusive=False)
+    key = F.col("hashed_consumer_id")
+    blk = F.floor(F.col(US) / F.lit(DAY_US)).cast("bigint")
+    d = d.withColumn("_blk", blk)
+    last = d.where(key.isNotNull()).groupBy("hashed_consumer_id", "_blk").agg(F.max(US).alias("_last"))
+    w_prev = Window.partitionBy("hashed_consumer_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last.select("hashed_consumer_id", "_blk", F.max("_last").over(w_prev).alias("_carry"))
+    d = d.join(carry, ["hashed_consumer_id", "_blk"], "left")
+    w_in = Window.partitionBy("hashed_consumer_id", "_blk", F.when(key.isNull(), F.col("payment_id"))).orderBy(US, "payment_id")
+    prev = F.coalesce(F.lag(US).over(w_in), F.col("_carry"))
     return d.withColumns(
         {
-            "payment_seq": F.when(has_key, F.row_number().over(wo) - 1).cast("bigint"),
-            "seconds_since_previous": F.when(
-                has_key, (F.col(US) - F.lag(US).over(wo)).cast("double") / F.lit(1_000_000.0)
-            ),
+            "payment_seq": F.when(key.isNotNull(), F.col("_seq")).cast("bigint"),
+            "seconds_since_previous": F.when(key.isNotNull(), (F.col(US) - prev).cast("double") / F.lit(1_000_000.0)),
         }
-    )
+    ).drop("_seq", "_blk", "_carry")
 
 
 def expanding_zscore(df: DataFrame) -> DataFrame:
     """Amount z-score against the consumer's own history up to and including this payment.
 
     An undefined or zero deviation is taken as 1, so a first payment gets 0.
+    The count, sum and sum of squares of the amounts run per (consumer, day)
+    block (:func:`keyed_prefix`) as exact integers, so the deviation has no
+    rounding drift and no task holds a whole busy consumer.
     """
     d = with_us(df)
-    w = _consumer_order().rowsBetween(Window.unboundedPreceding, 0)
-    mean = F.avg("amount").over(w)
-    sd = F.stddev_samp("amount").over(w)
+    a = F.col("amount").cast("decimal(38,0)")
+    has = F.col("amount").isNotNull()
+    d = keyed_prefix(
+        d, "hashed_consumer_id", US, "payment_id",
+        {"_n": F.when(has, F.lit(1)).otherwise(F.lit(0)).cast("decimal(38,0)"),
+         "_s1": F.when(has, a).otherwise(F.lit(0).cast("decimal(38,0)")),
+         "_s2": F.when(has, a * a).otherwise(F.lit(0).cast("decimal(38,0)"))},
+        inclusive=True,
+    )
+    n, s1, s2 = F.col("_n"), F.col("_s1"), F.col("_s2")
+    mean = s1.cast("double") / n.cast("double")
+    # sample variance (n S2 - S1^2) / (n (n - 1)), exact up to the final division
+    var = F.when(n > 1, (n * s2 - s1 * s1).cast("double") / (n * (n - 1)).cast("double"))
+    sd = F.sqrt(var)
     dev = F.when(sd.isNull() | (sd == 0), F.lit(1.0)).otherwise(sd)
-    z = F.when(F.col("hashed_consumer_id").isNotNull() & F.col("amount").isNotNull(), (F.col("amount") - mean) / dev)
-    return d.withColumn("amount_zscore_consumer", z)
+    z = F.when(F.col("hashed_consumer_id").isNotNull() & has, (F.col("amount") - mean) / dev)
+    return d.withColumn("amount_zscore_consumer", z).drop("_n", "_s1", "_s2")
 
 
 def group_fraud_rate(df: DataFrame, key: str = "merchant_name", out: str = "merchant_fraud_rate") -> DataFrame:

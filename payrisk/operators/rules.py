@@ -120,6 +120,12 @@ def window_kpis(df: DataFrame, width_hours: int = 1) -> DataFrame:
     )
 
 
+def volume_alert(df: DataFrame, limit: int = 1000, width_hours: int = 1) -> DataFrame:
+    """Windows (aligned to the hour) whose payment count is strictly above ``limit``."""
+    k = window_kpis(df, width_hours).where(F.col("volume") > limit)
+    return k.select("window_start", F.col("volume").alias("payments"), F.lit(int(limit)).cast("bigint").alias("limit_value"))
+
+
 # KPI alert limits per hourly window (volume, share of new accounts, mean amount, fraud rate).
 KPI_LIMITS = {"volume": 1159.0, "new_account_rate": 1.509, "avg_amount": 44505.0, "fraud_rate": 0.0125}
 
