@@ -80,11 +80,11 @@ def ordered_prefix(
     d = d.withColumns({f"_i_{n}": F.sum(f"_v_{n}").over(w_in) for n in names})
     bucket_tot = d.groupBy(*group, "_pb").agg(*[F.max(f"_i_{n}").alias(f"_t_{n}") for n in names])
     w_b = Window.partitionBy(*group).orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1)
-    w_all = Window.partitionBy(*group)
     cols = [F.coalesce(F.sum(f"_t_{n}").over(w_b), F.lit(0)).alias(f"_o_{n}") for n in names]
-    if totals:
-        cols += [F.sum(f"_t_{n}").over(w_all).alias(f"{n}_total") for n in names]
     offsets = bucket_tot.select(*group, "_pb", *cols)
+    if totals:
+        grand = bucket_tot.groupBy(*group).agg(*[F.sum(f"_t_{n}").alias(f"{n}_total") for n in names])
+        offsets = offsets.join(grand, list(group), "left") if group else offsets.crossJoin(grand)
     if not group:
         offsets = F.broadcast(offsets)  # at most `buckets` rows
     d = d.join(offsets, [*group, "_pb"], "left")
