@@ -140,6 +140,44 @@ def keyed_prefix(
     return d.drop("_key", "_blk", *[f"_{p}_{n}" for n in names for p in ("v", "i", "o")])
 
 
+def previous_rows(
+    df: DataFrame,
+    key: str | Column,
+    us: str,
+    tie: str,
+    values: Sequence[str],
+    n: int,
+    block_us: int = MICROS_PER_DAY,
+    out: str = "_prev",
+) -> DataFrame:
+    """Add ``out``: the key's up to ``n`` rows just before this one in ``(us, tie)`` order.
+
+    The array holds structs of ``values`` (NULLs kept), oldest first; it is
+    empty for a key's first row and for NULL keys. Rows are processed per
+    ``(key, block)``; the last ``n`` rows of each block are carried forward
+    through a small per-block summary, so a busy key never sits in one task.
+    """
+    k = col(key)
+    blk = F.floor(F.col(us) / F.lit(block_us)).cast("bigint")
+    d = df.withColumns({"_key": k, "_blk": blk})
+    item = F.struct(F.col(us).alias("_u"), F.col(tie).alias("_t"), *[F.col(v).alias(v) for v in values])
+    w_in = Window.partitionBy("_key", "_blk", F.when(F.col("_key").isNull(), F.col(tie))).orderBy(us, tie)
+    d = d.withColumns({"_inb": F.collect_list(item).over(w_in.rowsBetween(-n, -1)),
+                       "_rd": F.row_number().over(Window.partitionBy("_key", "_blk", F.when(F.col("_key").isNull(), F.col(tie))).orderBy(F.col(us).desc(), F.col(tie).desc()))})
+    tails = (
+        d.where(F.col("_key").isNotNull() & (F.col("_rd") <= n))
+        .groupBy("_key", "_blk")
+        .agg(F.array_sort(F.collect_list(item)).alias("_tail"))
+    )
+    w_b = Window.partitionBy("_key").orderBy("_blk").rowsBetween(-n, -1)
+    ctx = tails.select("_key", "_blk", F.flatten(F.collect_list("_tail").over(w_b)).alias("_ctx"))
+    d = d.join(ctx, ["_key", "_blk"], "left")
+    both = F.concat(F.coalesce(F.col("_ctx"), F.array().cast(d.schema["_inb"].dataType)), F.col("_inb"))
+    last_n = F.slice(both, F.greatest(F.size(both) - F.lit(n) + 1, F.lit(1)), n)
+    d = d.withColumn(out, F.when(F.col("_key").isNotNull(), last_n).otherwise(F.array().cast(d.schema["_inb"].dataType)))
+    return d.drop("_key", "_blk", "_inb", "_rd", "_ctx")
+
+
 def range_counts(
     df: DataFrame,
     key: str | Column,

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions import columns as C
 from payrisk.functions.columns import MICROS_PER_HOUR, flag, micros, spread_key
-from payrisk.functions.ordering import keyed_prefix, ordered_prefix, range_counts
+from payrisk.functions.ordering import keyed_prefix, ordered_prefix, previous_rows, range_counts
 from payrisk.functions.stats import safe_corr
 from payrisk.operators.cleaning import impute_median, median_stats
 
@@ -185,25 +185,26 @@ def trailing_row_mean(df: DataFrame, n: int = 3) -> DataFrame:
     """Mean amount and mean account age of the consumer's up to ``n`` previous payments.
 
     When there are none (first payment, all NULL, NULL consumer) the value falls
-    back to the mean over all payments.
+    back to the mean over all payments. The previous payments come from
+    :func:`previous_rows`, which works per (consumer, day) block.
     """
     d = with_us(df).withColumn("_age_h", C.account_age_hours(TS, ACC))
     means = d.agg(F.avg("amount").alias("_m_amt"), F.avg("_age_h").alias("_m_age"))
-    w = _consumer_order().rowsBetween(-n, -1)
-    has_key = F.col("hashed_consumer_id").isNotNull()
-    d = d.withColumns(
-        {
-            "_r_amt": F.when(has_key, F.avg("amount").over(w)),
-            "_r_age": F.when(has_key, F.avg("_age_h").over(w)),
-        }
-    )
+    d = previous_rows(d, "hashed_consumer_id", US, "payment_id", ["amount", "_age_h"], n)
+
+    def mean_of(field: str) -> Column:
+        vals = F.filter(F.transform("_prev", lambda x: x[field].cast("double")), lambda v: v.isNotNull())
+        total = F.aggregate(vals, F.lit(0.0), lambda acc, v: acc + v)
+        return F.when(F.size(vals) > 0, total / F.size(vals))
+
+    d = d.withColumns({"_r_amt": mean_of("amount"), "_r_age": mean_of("_age_h")})
     d = d.crossJoin(F.broadcast(means))
     return d.withColumns(
         {
             "amount_rolling_mean": F.coalesce("_r_amt", "_m_amt"),
             "account_age_hours_rolling_mean": F.coalesce("_r_age", "_m_age"),
         }
-    ).drop("_age_h", "_m_amt", "_m_age", "_r_amt", "_r_age")
+    ).drop("_age_h", "_m_amt", "_m_age", "_r_amt", "_r_age", "_prev")
 
 
 def trailing_time_mean(df: DataFrame, width_us: int = DAY_US) -> DataFrame:
