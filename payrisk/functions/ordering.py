@@ -185,9 +185,14 @@ def range_counts(
     widths: Mapping[str, int],
     closed: str = "left",
     null_value: int | None = 0,
+    sums: Mapping[str, tuple[str, int]] | None = None,
 ) -> DataFrame:
     """Add, per output name, the number of the key's rows within a trailing time range.
 
+    ``sums`` maps further output names to ``(value column, width)``; each gets
+    ``<name>_sum`` and ``<name>_n``, the sum and count of non-NULL values in
+    that range (so a mean is their ratio).
+
     ``closed='left'`` counts other rows in ``[t - w, t)`` (rows at the same instant
     are not counted); ``closed='right'`` counts rows in ``(t - w, t]``, this one
     and same-instant rows included. Rows with a NULL key get ``null_value``.
@@ -198,13 +203,14 @@ def range_counts(
     history its rows need. A key holding a third of all rows is spread over
     all of its time buckets. The input is read once and nothing is joined back.
     """
-    width = max(widths.values())
+    sums = dict(sums or {})
+    width = max([*widths.values(), *[w for _, w in sums.values()]])
     k = col(key)
     d = df.withColumns({"_key": k, "_b": F.floor(F.col(us) / F.lit(width)).cast("bigint")})
     x = d.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("_ctx"))
     x = x.where((F.col("_ctx") == 0) | F.col("_key").isNotNull())
     own = F.col("_ctx") == 0
-    keep = {us, "_key", "_b", "_ctx"}
+    keep = {us, "_key", "_b", "_ctx", *[v for v, _ in sums.values()]}
     x = x.select(*[F.col(c) if c in keep else F.when(own, F.col(c)).alias(c) for c in x.columns])
     x = x.withColumn("_b", F.col("_b") + F.col("_ctx"))
     w = Window.partitionBy("_key", "_b").orderBy(us)
@@ -213,5 +219,9 @@ def range_counts(
         frame = w.rangeBetween(-wd, -1) if closed == "left" else w.rangeBetween(-(wd - 1), 0)
         c = F.count(F.lit(1)).over(frame)
         cnt[name] = F.when(F.col("_key").isNull(), F.lit(null_value).cast("bigint")).otherwise(c.cast("bigint"))
+    for name, (v, wd) in sums.items():
+        frame = w.rangeBetween(-wd, -1) if closed == "left" else w.rangeBetween(-(wd - 1), 0)
+        cnt[f"{name}_sum"] = F.when(F.col("_key").isNotNull(), F.sum(v).over(frame))
+        cnt[f"{name}_n"] = F.when(F.col("_key").isNotNull(), F.count(v).over(frame))
     out = x.withColumns(cnt).where(own)
     return out.drop("_key", "_b", "_ctx")

@@ -208,13 +208,17 @@ def trailing_row_mean(df: DataFrame, n: int = 3) -> DataFrame:
 
 
 def trailing_time_mean(df: DataFrame, width_us: int = DAY_US) -> DataFrame:
-    """Mean of the previous-payment amounts over the consumer's payments in ``[t - w, t)``."""
+    """Mean of the previous-payment amounts over the consumer's payments in ``[t - w, t)``.
+
+    The previous payment comes from :func:`previous_rows` and the range mean
+    from the bucketed :func:`range_counts`, so no task holds a whole consumer.
+    """
     d = with_us(df)
-    wo = _consumer_order()
-    d = d.withColumn("_lag_amt", F.lag("amount").over(wo))
-    wr = Window.partitionBy(*spread_key("hashed_consumer_id")).orderBy(US).rangeBetween(-width_us, -1)
-    m = F.when(F.col("hashed_consumer_id").isNotNull(), F.avg("_lag_amt").over(wr))
-    return d.withColumn("amount_mean_24h", m).drop("_lag_amt")
+    d = previous_rows(d, "hashed_consumer_id", US, "payment_id", ["amount"], 1)
+    d = d.withColumn("_lag_amt", F.when(F.size("_prev") > 0, F.col("_prev")[0]["amount"])).drop("_prev")
+    d = range_counts(d, "hashed_consumer_id", US, {}, closed="left", sums={"_lm": ("_lag_amt", width_us)})
+    m = F.when(F.col("_lm_n") > 0, F.col("_lm_sum") / F.col("_lm_n"))
+    return d.withColumn("amount_mean_24h", m).drop("_lag_amt", "_lm_sum", "_lm_n")
 
 
 def consumer_sequence(df: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from payrisk.functions import columns as C
 from payrisk.functions.columns import MICROS_PER_HOUR, flag, spread_key
-from payrisk.functions.ordering import keyed_prefix
+from payrisk.functions.ordering import keyed_prefix, previous_rows
 from payrisk.operators import features as FT
 
 SCORE = "fraud_probability"
@@ -154,21 +154,22 @@ def consecutive_alerts(scored: DataFrame, n: int = 3, score: float = 0.9, width_
     """Payments that close a run of ``n`` consecutive high-risk payments by one consumer within ``width``.
 
     ``scored`` holds every payment, with a NULL score for unscored ones (they
-    count as not high-risk).
+    count as not high-risk). The ``n - 1`` previous payments come from
+    :func:`previous_rows`, which works per (consumer, day) block.
     """
     d = FT.with_us(scored).where(F.col("hashed_consumer_id").isNotNull())
-    w = Window.partitionBy("hashed_consumer_id").orderBy(US, "payment_id")
-    hi = flag(F.col(SCORE) >= score)
-    d = d.withColumns(
-        {
-            "_run": F.sum(hi).over(w.rowsBetween(-(n - 1), 0)),
-            "_cnt": F.count(F.lit(1)).over(w.rowsBetween(-(n - 1), 0)),
-            "_first_us": F.lag(US, n - 1).over(w),
-            "_first_ts": F.lag(TS, n - 1).over(w),
-        }
+    d = previous_rows(d, "hashed_consumer_id", US, "payment_id", [SCORE, TS], n - 1)
+    prev_hi = F.aggregate(
+        F.col("_prev"), F.lit(True), lambda acc, x: acc & F.coalesce(x[SCORE] >= score, F.lit(False))
     )
-    hit = (F.col("_cnt") == n) & (F.col("_run") == n) & (F.col(US) - F.col("_first_us") <= width_us)
-    return d.where(hit).select("payment_id", "hashed_consumer_id", F.col("_first_ts").alias("first_payment_at"))
+    first = F.col("_prev")[0]
+    hit = (
+        (F.size("_prev") == n - 1)
+        & prev_hi
+        & F.coalesce(F.col(SCORE) >= score, F.lit(False))
+        & (F.col(US) - first["_u"] <= width_us)
+    )
+    return d.where(hit).select("payment_id", "hashed_consumer_id", first[TS].alias("first_payment_at"))
 
 
 def volume_surge(df: DataFrame, pct: float = 200, baseline_hours: int = 168) -> DataFrame:
