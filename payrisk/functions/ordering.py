@@ -178,6 +178,14 @@ def previous_rows(
     return d.drop("_key", "_blk", "_inb", "_rd", "_ctx")
 
 
+def _frame(w, width: int, closed: str):
+    if closed == "left":
+        return w.rangeBetween(-width, -1)
+    if closed == "right":
+        return w.rangeBetween(-(width - 1), 0)
+    return w.rangeBetween(-(width - 1), -1)
+
+
 def range_counts(
     df: DataFrame,
     key: str | Column,
@@ -195,7 +203,8 @@ def range_counts(
 
     ``closed='left'`` counts other rows in ``[t - w, t)`` (rows at the same instant
     are not counted); ``closed='right'`` counts rows in ``(t - w, t]``, this one
-    and same-instant rows included. Rows with a NULL key get ``null_value``.
+    and same-instant rows included; ``closed='open'`` counts rows in ``(t - w, t)``.
+    Rows with a NULL key get ``null_value``.
 
     Rows are partitioned by ``(key, bucket)`` with buckets as wide as the widest
     range; each row is also sent to the next bucket as context (with its other
@@ -216,11 +225,11 @@ def range_counts(
     w = Window.partitionBy("_key", "_b").orderBy(us)
     cnt = {}
     for name, wd in widths.items():
-        frame = w.rangeBetween(-wd, -1) if closed == "left" else w.rangeBetween(-(wd - 1), 0)
+        frame = _frame(w, wd, closed)
         c = F.count(F.lit(1)).over(frame)
         cnt[name] = F.when(F.col("_key").isNull(), F.lit(null_value).cast("bigint")).otherwise(c.cast("bigint"))
     for name, (v, wd) in sums.items():
-        frame = w.rangeBetween(-wd, -1) if closed == "left" else w.rangeBetween(-(wd - 1), 0)
+        frame = _frame(w, wd, closed)
         cnt[f"{name}_sum"] = F.when(F.col("_key").isNotNull(), F.sum(v).over(frame))
         cnt[f"{name}_n"] = F.when(F.col("_key").isNotNull(), F.count(v).over(frame))
     out = x.withColumns(cnt).where(own)

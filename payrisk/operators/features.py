@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.functions import columns as C
-from payrisk.functions.columns import MICROS_PER_HOUR, flag, micros, spread_key
+from payrisk.functions.columns import MICROS_PER_HOUR, flag, micros
 from payrisk.functions.ordering import keyed_prefix, ordered_prefix, previous_rows, range_counts
 from payrisk.functions.stats import safe_corr
 from payrisk.operators.cleaning import impute_median, median_stats
@@ -36,10 +36,6 @@ def with_us(df: DataFrame) -> DataFrame:
     return df if US in df.columns else df.withColumn(US, micros(TS))
 
 
-def _consumer_order():
-    return Window.partitionBy(*spread_key("hashed_consumer_id")).orderBy(US, "payment_id")
-
-
 # --------------------------------------------------------------------------- scalar features
 
 
@@ -165,20 +161,24 @@ def shifted_velocity(df: DataFrame, widths: Mapping[str, int] | None = None) ->
     With the consumer's payments ordered by (time, id), ``m`` counts those at or
     before this one whose time is after ``t - w``; the value is ``m - 1`` when the
     consumer's first payment is among them, else ``m``. NULL consumers get 0.
+    ``m`` is the bucketed count of payments in ``(t - w, t)`` plus this
+    payment's rank among same-instant ones; the first payment time is a
+    per-consumer aggregate, so no task holds a whole consumer.
     """
     widths = widths or {"tx_count_1H": HOUR_US, "tx_count_24H": DAY_US}
     d = with_us(df)
-    wo = _consumer_order()
-    wr = Window.partitionBy(*spread_key("hashed_consumer_id")).orderBy(US)
-    rn = F.row_number().over(wo)
-    first_us = F.min(US).over(Window.partitionBy(*spread_key("hashed_consumer_id")))
+    key = F.col("hashed_consumer_id")
+    d = range_counts(d, key, US, {f"_o_{n}": w for n, w in widths.items()}, closed="open", null_value=0)
+    same = Window.partitionBy("hashed_consumer_id", US, F.when(key.isNull(), F.col("payment_id"))).orderBy("payment_id")
+    d = d.withColumn("_same", F.row_number().over(same))
+    first = d.where(key.isNotNull()).groupBy("hashed_consumer_id").agg(F.min(US).alias("_first"))
+    d = d.join(first, "hashed_consumer_id", "left")
     cols = {}
     for name, w in widths.items():
-        older = F.count(F.lit(1)).over(wr.rangeBetween(Window.unboundedPreceding, -w))
-        m = rn - older
-        v = m - F.when(first_us > F.col(US) - F.lit(w), 1).otherwise(0)
-        cols[name] = F.when(F.col("hashed_consumer_id").isNull(), F.lit(0)).otherwise(v).cast("bigint")
-    return d.withColumns(cols)
+        m = F.col(f"_o_{name}") + F.col("_same")
+        v = m - F.when(F.col("_first") > F.col(US) - F.lit(w), 1).otherwise(0)
+        cols[name] = F.when(key.isNull(), F.lit(0)).otherwise(v).cast("bigint")
+    return d.withColumns(cols).drop("_same", "_first", *[f"_o_{n}" for n in widths])
 
 
 def trailing_row_mean(df: DataFrame, n: int = 3) -> DataFrame:
