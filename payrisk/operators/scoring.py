@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions import columns as C
 from payrisk.functions.columns import flag
-from payrisk.operators.evaluation import confusion_counts, metric_columns
+from payrisk.operators.evaluation import metric_columns
 
 SCORE = "fraud_probability"
 TS = "adjusted_pmt_created_at"
@@ -137,13 +137,24 @@ def window_patterns(df: DataFrame, width_hours: int = 1, threshold: float = 0.5)
 
 
 def daily_report(df: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Per date: volume, predicted and actual frauds, money prevented / wrongly flagged / missed, metrics."""
-    d = df.withColumn("payment_date", F.to_date(TS))
-    cm = confusion_counts(d, threshold, group=["payment_date"])
-    mi = monetary_impact(d, threshold, group=["payment_date"])
-    j = cm.join(mi, "payment_date")
+    """Per date: volume, predicted and actual frauds, money prevented / wrongly flagged / missed, metrics.
+
+    One aggregate per date computes the confusion counts and the three sums together.
+    """
+    f = F.col(SCORE) >= threshold
+    y = C.label() == 1
+    amt = F.coalesce(F.col("amount"), F.lit(0))
+
+    def money(cond):
+        return F.coalesce(F.sum(F.when(cond, amt).otherwise(0)), F.lit(0)).cast("bigint")
+
+    g = df.groupBy(F.to_date(TS).alias("payment_date")).agg(
+        F.count_if(~f & ~y).alias("tn"), F.count_if(f & ~y).alias("fp"),
+        F.count_if(~f & y).alias("fn"), F.count_if(f & y).alias("tp"),
+        money(f & y).alias("prevented"), money(f & ~y).alias("wrongly_flagged"), money(~f & y).alias("missed"),
+    )
     m = metric_columns(beta2=False)
-    return j.select(
+    return g.select(
         "payment_date",
         (F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")).cast("bigint").alias("payments"),
         (F.col("tp") + F.col("fp")).cast("bigint").alias("predicted_frauds"),
