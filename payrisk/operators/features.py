@@ -78,22 +78,28 @@ def amount_standing(df: DataFrame) -> DataFrame:
     """Amount z-score against all payments and its percentile rank with ties averaged.
 
     ``amount_percentile = (b + (e + 1) / 2) / n`` with ``b`` the payments with a
-    smaller amount and ``e`` those with an equal one. The counts per distinct
-    amount are summed in amount order by :func:`ordered_prefix` and joined back
-    on the amount.
+    smaller amount and ``e`` those with an equal one. Everything comes from one
+    table of counts per distinct amount: the ranks by :func:`ordered_prefix`,
+    and the mean and sample deviation from exact integer sums over it, joined
+    back on the amount.
     """
-    stats = df.agg(
-        F.avg("amount").alias("_mean"), F.stddev_samp("amount").alias("_std"), F.count("amount").alias("_n")
-    )
     per_value = df.where(F.col("amount").isNotNull()).groupBy("amount").agg(F.count(F.lit(1)).alias("_e"))
+    a = F.col("amount").cast("decimal(38,0)")
+    e = F.col("_e").cast("decimal(38,0)")
+    sums = per_value.agg(F.sum(e).alias("_n"), F.sum(a * e).alias("_s1"), F.sum(a * a * e).alias("_s2"))
+    n, s1, s2 = F.col("_n"), F.col("_s1"), F.col("_s2")
+    stats = sums.select(
+        n.cast("bigint").alias("_n"),
+        (s1.cast("double") / n.cast("double")).alias("_mean"),
+        F.sqrt(F.when(n > 1, (n * s2 - s1 * s1).cast("double") / (n * (n - 1)).cast("double"))).alias("_std"),
+    )
     below = ordered_prefix(per_value, [("amount", True)], {"_b": F.col("_e")}, inclusive=False)
-    ranks = below.crossJoin(F.broadcast(stats.select("_n"))).select(
-        F.col("amount").alias("_amt"), ((F.col("_b") + (F.col("_e") + 1) / 2) / F.col("_n")).alias("amount_percentile")
+    ranks = below.crossJoin(F.broadcast(stats)).select(
+        F.col("amount").alias("_amt"),
+        ((F.col("_b") + (F.col("_e") + 1) / 2) / F.col("_n")).alias("amount_percentile"),
+        F.when(F.col("_std") > 0, (F.col("amount") - F.col("_mean")) / F.col("_std")).alias("amount_zscore"),
     )
-    out = df.crossJoin(F.broadcast(stats.select("_mean", "_std")))
-    z = F.when(F.col("_std") > 0, (F.col("amount") - F.col("_mean")) / F.col("_std"))
-    out = out.withColumn("amount_zscore", z).drop("_mean", "_std")
-    return out.join(ranks, out["amount"] == ranks["_amt"], "left").drop("_amt")
+    return df.join(ranks, df["amount"] == ranks["_amt"], "left").drop("_amt")
 
 
 def business_hours(
