@@ -39,3 +39,19 @@ def test_unseen_category_encodes_as_zeros(spark):
     z = spark.createDataFrame([(2, 0, 1.0, "z")], "payment_id long, label int, x double, device string")
     out = model.pipeline.transform(z).select("_oh_device").first()[0]
     assert out.toArray().tolist() == [0.0, 0.0]
+
+
+def test_scheduled_scores_do_not_depend_on_range_boundaries(spark, data_root):
+    from payrisk.plans import models as model_jobs
+    from payrisk.sources.tables import load_payments
+
+    d = f"{data_root}/sf0.001"
+    table = model_jobs.model_table(load_payments(spark, d))
+    train = table.where(F.col("adjusted_pmt_created_at") < F.lit("2025-03-15").cast("timestamp_ntz"))
+    model = MD.fit_model(train, MD.BoostParams(rounds=5, max_depth=3, learning_rate=0.3))
+    whole = model_jobs.score_range(spark, d, model, "2025-03-20 00:00:00", "2025-04-05 00:00:00")
+    a = model_jobs.score_range(spark, d, model, "2025-03-20 00:00:00", "2025-03-25 12:00:00")
+    b = model_jobs.score_range(spark, d, model, "2025-03-25 12:00:00", "2025-04-05 00:00:00")
+    one = {r["payment_id"]: r["fraud_probability"] for r in whole.collect()}
+    two = {r["payment_id"]: r["fraud_probability"] for r in a.unionByName(b).collect()}
+    assert one and one == two
