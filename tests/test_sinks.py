@@ -24,3 +24,15 @@ def test_long_metrics(spark):
     wide = spark.createDataFrame([("test", 0.9, 0.1)], "split string, roc_auc double, f1 double")
     got = sorted(tuple(r) for r in long_metrics(wide, dataset_col="split").collect())
     assert got == [("test", "f1", 0.1), ("test", "roc_auc", 0.9)]
+
+
+def test_score_table_rerun_replaces(spark, scratch):
+    from payrisk.plans.models import append_scores
+
+    schema = "payment_id long, model_version string, fraud_probability double, predicted_fraud int, risk_level string"
+    first = spark.createDataFrame([(1, "m", 0.2, 0, "Low"), (2, "m", 0.9, 1, "Very High")], schema)
+    again = spark.createDataFrame([(2, "m", 0.4, 0, "Medium")], schema)
+    append_scores(first, f"{scratch}/scores")
+    out = append_scores(again, f"{scratch}/scores")
+    got = sorted((r["payment_id"], r["fraud_probability"]) for r in out.collect())
+    assert got == [(1, 0.2), (2, 0.4)]
