@@ -108,32 +108,34 @@ def keyed_prefix(
     Rows are partitioned by ``(key, block)`` with ``block = floor(us / block_us)``,
     so no single task holds a whole hot key. The totals of a key's earlier
     blocks come from a per-(key, block) aggregate, whose size is the number of
-    active key-days rather than the number of rows.
+    active key-days rather than the number of rows; it is read from the
+    windowed rows, so the input is shuffled once.
     """
     k = col(key)
     names = list(sums)
     d = df.withColumns({"_key": k, "_blk": F.floor(F.col(us) / F.lit(block_us)).cast("bigint")})
-    d = d.withColumns({f"_v_{n}": sums[n] for n in names})
+    d = d.withColumns({f"_v_{n}": F.coalesce(sums[n], F.lit(0)) for n in names})
+    w_in = (
+        Window.partitionBy("_key", "_blk", F.when(F.col("_key").isNull(), F.col(tie)))
+        .orderBy(F.col(us), F.col(tie))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    d = d.withColumns({f"_i_{n}": F.sum(f"_v_{n}").over(w_in) for n in names})
+    # block totals are the last running sums of each block, read from the windowed rows
     totals = (
         d.where(F.col("_key").isNotNull())
         .groupBy("_key", "_blk")
-        .agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
+        .agg(*[F.max(f"_i_{n}").alias(f"_t_{n}") for n in names])
     )
     w_b = Window.partitionBy("_key").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "_key", "_blk", *[F.coalesce(F.sum(f"_t_{n}").over(w_b), F.lit(0)).alias(f"_o_{n}") for n in names]
     )
-    upper = Window.currentRow if inclusive else -1
-    w_in = (
-        Window.partitionBy("_key", "_blk", F.when(F.col("_key").isNull(), F.col(tie)))
-        .orderBy(F.col(us), F.col(tie))
-        .rowsBetween(Window.unboundedPreceding, upper)
-    )
-    d = d.withColumns({f"_i_{n}": F.coalesce(F.sum(f"_v_{n}").over(w_in), F.lit(0)) for n in names})
     d = d.join(offsets, ["_key", "_blk"], "left")
+    own = {n: F.lit(0) if inclusive else F.col(f"_v_{n}") for n in names}
     d = d.withColumns(
         {
-            n: F.when(F.col("_key").isNotNull(), F.col(f"_i_{n}") + F.coalesce(F.col(f"_o_{n}"), F.lit(0)))
+            n: F.when(F.col("_key").isNotNull(), F.col(f"_i_{n}") - own[n] + F.coalesce(F.col(f"_o_{n}"), F.lit(0)))
             for n in names
         }
     )
