@@ -112,3 +112,14 @@ class WordWindows:
     def hashes(self, starts: np.ndarray, size: int) -> np.ndarray:
         """64-bit hash of the `size` words from each start."""
         return mix((self._total[starts + size] - self._total[starts]) * self._back[starts])
+
+
+def pack_halves(values: np.ndarray) -> bytes:
+    """32-bit values as all low halves and then all high ones, which compress well."""
+    return values.astype("<u4").view("<u2").reshape(-1, 2).T.tobytes()
+
+
+def unpack_halves(buffer: pa.Buffer) -> np.ndarray:
+    """The values of `pack_halves`."""
+    low, high = np.frombuffer(buffer, "<u2").reshape(2, -1).astype(np.int64)
+    return low | high << 16

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.llm.textbytes import LOWER, row_chunks, text_bytes, word_hashes, word_spans
+from payrisk.llm.textbytes import LOWER, pack_halves, row_chunks, text_bytes, unpack_halves, word_hashes, word_spans
 
 #: Stands for the end of a text among the hashes of words.
 _END = np.uint64(0x5DEECE66D1234567)
@@ -22,16 +22,6 @@ _END = np.uint64(0x5DEECE66D1234567)
 _GROUP_BYTES = 32 << 20
 
 
-def _halves(values: np.ndarray) -> bytes:
-    """32-bit values as all low halves and then all high ones, which compress well."""
-    return values.astype("<u4").view("<u2").reshape(-1, 2).T.tobytes()
-
-
-def _joined(buffer: pa.Buffer) -> np.ndarray:
-    low, high = np.frombuffer(buffer, "<u2").reshape(2, -1).astype(np.int64)
-    return low | high << 16
-
-
 def unigram_scores(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Score of each distinct `row_key` of `docs` (`row_key`, `text`, boolean `learn`).
 
@@ -66,20 +56,20 @@ def unigram_scores(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
                 out = []
                 for i, j in zip(edge[:-1], edge[1:], strict=True):
                     p = slice(pairs[i], pairs[j])
-                    out.append((found[i:j].tobytes(), _halves(learned[i:j]), _halves(np.diff(pairs[i : j + 1])), _halves(row[pair[p]]), _halves(counts[p]), keys[a:b].tobytes()))
+                    out.append((found[i:j].tobytes(), pack_halves(learned[i:j]), pack_halves(np.diff(pairs[i : j + 1])), pack_halves(row[pair[p]]), pack_halves(counts[p]), keys[a:b].tobytes()))
                 yield pa.RecordBatch.from_arrays([pa.array(own), *(pa.array([x[i] for x in out], pa.binary()) for i in range(6))], names=["group", "words", "learned", "pairs", "rows", "counts", "row_keys"])
 
     def score(table: pa.Table) -> pa.Table:
         words = [np.frombuffer(v.as_buffer(), np.uint64) for v in table.column("words")]
         found, place = np.unique(np.concatenate(words), return_inverse=True)
-        learned = np.concatenate([_joined(v.as_buffer()) for v in table.column("learned")])
+        learned = np.concatenate([unpack_halves(v.as_buffer()) for v in table.column("learned")])
         count = np.bincount(place, learned, len(found))
         logs, known, end, at = np.log10(count + 1), count > 0, found == _END, 0
         sums = []
         for own, pairs, rows, counts, keys in zip(words, *(table.column(c) for c in ("pairs", "rows", "counts", "row_keys")), strict=True):
             keys = np.frombuffer(keys.as_buffer(), np.int64)
-            word = np.repeat(place[at : at + len(own)], _joined(pairs.as_buffer()))
-            rows, counts = _joined(rows.as_buffer()), _joined(counts.as_buffer())
+            word = np.repeat(place[at : at + len(own)], unpack_halves(pairs.as_buffer()))
+            rows, counts = unpack_halves(rows.as_buffer()), unpack_halves(counts.as_buffer())
             sums.append((keys, *(np.bincount(rows, counts * v[word], len(keys)) for v in (logs, known, end))))
             at += len(own)
         keys, *values = (np.concatenate(x) for x in zip(*sums, strict=True))
