@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from payrisk.llm.textbytes import WordWindows, row_chunks, text_bytes, word_hashes, word_spans
+from payrisk.llm.textbytes import WordWindows, pack_halves, row_chunks, text_bytes, unpack_halves, word_hashes, word_spans
 
 #: Bytes of text whose suffixes, or whose texts, meet in one task's memory.
 _GROUP_BYTES = 12 << 20
@@ -81,7 +81,8 @@ def _prefix_groups(windows: WordWindows, at: np.ndarray, plan: list[np.ndarray],
 def _repeats(table: pa.Table, buckets: int) -> pa.Table:
     """Suffixes of one group that are not the first below their node, by the bucket of their row."""
     read = lambda name, kind: np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in table.column(name)])
-    hashes, ids, keys, counts, words = (read(*x) for x in (("hashes", np.uint64), ("ids", np.int64), ("row_keys", np.int64), ("counts", np.uint32), ("words", np.uint32)))
+    hashes, ids, keys, counts = (read(*x) for x in (("hashes", np.uint64), ("ids", np.int64), ("row_keys", np.int64), ("counts", np.uint32)))
+    words = np.concatenate([unpack_halves(v.as_buffer()) for v in table.column("words")])
     order = np.lexsort((keys, ids))
     new = np.append(True, (np.diff(ids[order]) != 0) | (np.diff(keys[order]) != 0))
     rank = np.empty(len(ids), np.int64)
@@ -100,7 +101,7 @@ def _repeats(table: pa.Table, buckets: int) -> pa.Table:
     order = np.argsort(bucket, kind="stable")
     found, starts = np.unique(bucket[order], return_index=True)
     parts = np.split(order, starts[1:]) if len(found) else []
-    return pa.table({"bucket": pa.array(found, pa.int64()), "row_keys": pa.array([key[p].tobytes() for p in parts], pa.binary()), "words": pa.array([word[p].tobytes() for p in parts], pa.binary())})
+    return pa.table({"bucket": pa.array(found, pa.int64()), "row_keys": pa.array([key[p].tobytes() for p in parts], pa.binary()), "words": pa.array([word[p].astype(np.uint32).tobytes() for p in parts], pa.binary())})
 
 
 def _cut(text: bytes, starts: np.ndarray, size: int) -> tuple[bytes, int, int]:
@@ -144,8 +145,8 @@ def remove_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
                 out = []
                 for part in np.split(order, starts[1:]) if len(found) else []:
                     held, count = np.unique(row[part], return_counts=True)
-                    out.append((hashes[part], ids[a + held], keys[a + held], count.astype(np.uint32), word[part]))
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), *(pa.array([x[i].tobytes() for x in out], pa.binary()) for i in range(5))], names=["group", "hashes", "ids", "row_keys", "counts", "words"])
+                    out.append((hashes[part].tobytes(), ids[a + held].tobytes(), keys[a + held].tobytes(), count.astype(np.uint32).tobytes(), pack_halves(word[part])))
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), *(pa.array([x[i] for x in out], pa.binary()) for i in range(5))], names=["group", "hashes", "ids", "row_keys", "counts", "words"])
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

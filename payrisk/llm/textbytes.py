@@ -46,7 +46,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def row_chunks(offsets: np.ndarray, limit: int = 1 << 22) -> Iterator[tuple[int, int]]:
+def row_chunks(offsets: np.ndarray, limit: int = 1 << 21) -> Iterator[tuple[int, int]]:
     """Row ranges of about `limit` bytes each; a longer row stands alone."""
     first, rows = 0, len(offsets) - 1
     while first < rows:
