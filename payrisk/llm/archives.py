@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _BINS = 4096
+#: Groups of equal payloads, of some 50 bytes each, that may be sent to every task.
+_BROADCAST_ROWS = 200_000
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -77,8 +79,10 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = 32 << 20, sh
     shard_of = np.unique(before // shard_bytes, return_inverse=True)[1].tolist()
     shards = rows.sparkSession.createDataFrame(list(enumerate(shard_of)), "bin int, shard int")
 
-    keepers = rows.where(F.col("bytes") >= min_bytes).groupBy("digest").agg(F.max("page_id").alias("keeper"), F.count("*").alias("copies")).where("copies > 1")
-    marked = rows.join(keepers.drop("copies"), "digest", "left").join(F.broadcast(shards), "bin")
+    keepers = rows.where(F.col("bytes") >= min_bytes).groupBy("digest").agg(F.max("page_id").alias("keeper"), F.count("*").alias("copies")).where("copies > 1").drop("copies").checkpoint()
+    if keepers.count() <= _BROADCAST_ROWS:  # spares a shuffle of all payloads
+        keepers = F.broadcast(keepers)
+    marked = rows.join(keepers, "digest", "left").join(F.broadcast(shards), "bin")
     marked = marked.withColumn("revisit", F.coalesce((F.col("bytes") >= min_bytes) & ~F.col("page_id").eqNullSafe(F.col("keeper")) & F.col("keeper").isNotNull(), F.lit(False)))
     ordered = marked.select("shard", "page_id", "url", "html", "keeper", "revisit").repartition(max(shard_of) + 1, "shard").sortWithinPartitions("shard", "page_id", "url", "html")
     store, root = fs.FileSystem.from_uri(folder)
