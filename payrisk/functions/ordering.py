@@ -78,7 +78,8 @@ def ordered_prefix(
     names = list(sums)
     d = d.withColumns({f"_v_{n}": F.coalesce(sums[n], F.lit(0)) for n in names})
     d = d.withColumns({f"_i_{n}": F.sum(f"_v_{n}").over(w_in) for n in names})
-    bucket_tot = d.groupBy(*group, "_pb").agg(*[F.max(f"_i_{n}").alias(f"_t_{n}") for n in names])
+    d = d.withColumn("_at", F.count(F.lit(1)).over(w_in))
+    bucket_tot = d.groupBy(*group, "_pb").agg(*[F.max_by(f"_i_{n}", "_at").alias(f"_t_{n}") for n in names])
     w_b = Window.partitionBy(*group).orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1)
     cols = [F.coalesce(F.sum(f"_t_{n}").over(w_b), F.lit(0)).alias(f"_o_{n}") for n in names]
     offsets = bucket_tot.select(*group, "_pb", *cols)
@@ -90,7 +91,7 @@ def ordered_prefix(
     d = d.join(offsets, [*group, "_pb"], "left")
     own = {n: F.col(f"_v_{n}") if not inclusive else F.lit(0) for n in names}
     d = d.withColumns({n: F.col(f"_i_{n}") - own[n] + F.coalesce(F.col(f"_o_{n}"), F.lit(0)) for n in names})
-    drop = ["_pb"] + [f"_{p}_{n}" for n in names for p in ("v", "i", "o")]
+    drop = ["_pb", "_at"] + [f"_{p}_{n}" for n in names for p in ("v", "i", "o")]
     return d.drop(*drop)
 
 
@@ -121,11 +122,12 @@ def keyed_prefix(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     d = d.withColumns({f"_i_{n}": F.sum(f"_v_{n}").over(w_in) for n in names})
+    d = d.withColumn("_at", F.count(F.lit(1)).over(w_in))
     # block totals are the last running sums of each block, read from the windowed rows
     totals = (
         d.where(F.col("_key").isNotNull())
         .groupBy("_key", "_blk")
-        .agg(*[F.max(f"_i_{n}").alias(f"_t_{n}") for n in names])
+        .agg(*[F.max_by(f"_i_{n}", "_at").alias(f"_t_{n}") for n in names])
     )
     w_b = Window.partitionBy("_key").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -139,7 +141,7 @@ def keyed_prefix(
             for n in names
         }
     )
-    return d.drop("_key", "_blk", *[f"_{p}_{n}" for n in names for p in ("v", "i", "o")])
+    return d.drop("_key", "_blk", "_at", *[f"_{p}_{n}" for n in names for p in ("v", "i", "o")])
 
 
 def previous_rows(

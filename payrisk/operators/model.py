@@ -137,6 +137,21 @@ def class_weight_column(train: DataFrame, label: str = "label") -> DataFrame:
     return train.crossJoin(F.broadcast(counts)).withColumn("weight", w.cast("double")).drop("_n0", "_n1")
 
 
+def preprocessing(
+    train: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES, categorical: Sequence[str] = CATEGORICAL_FEATURES,
+) -> list[SQLTransformer | StringIndexer | OneHotEncoder | VectorAssembler]:
+    """Stages that impute and scale by the training rows, encode categories and assemble ``features``."""
+    prep = SQLTransformer(statement=_prep_sql(median_and_scale_stats(train, numeric), categorical))
+    indexer = StringIndexer(inputCols=[f"_cat_{c}" for c in categorical], outputCols=[f"_idx_{c}" for c in categorical],
+                            handleInvalid="keep", stringOrderType="alphabetAsc")
+    # the indexer sends unseen values to index len(labels); dropping the last slot makes them all zeros
+    encoder = OneHotEncoder(inputCols=[f"_idx_{c}" for c in categorical], outputCols=[f"_oh_{c}" for c in categorical],
+                            handleInvalid="error", dropLast=True)
+    assembler = VectorAssembler(inputCols=[f"_num_{c}" for c in numeric] + [f"_oh_{c}" for c in categorical],
+                                outputCol="features", handleInvalid="keep")
+    return [prep, indexer, encoder, assembler]
+
+
 def fit_model(
     train: DataFrame,
     params: BoostParams | None = None,
@@ -147,22 +162,10 @@ def fit_model(
     name: str = "gbt",
 ) -> FraudModel:
     """Fit preprocessing and boosted trees on training rows (``label`` column, 0/1)."""
-    params = params or BoostParams()
-    stats = median_and_scale_stats(train, numeric)
-    prep = SQLTransformer(statement=_prep_sql(stats, categorical))
-    cat_in = [f"_cat_{c}" for c in categorical]
-    indexer = StringIndexer(inputCols=cat_in, outputCols=[f"_idx_{c}" for c in categorical],
-                            handleInvalid="keep", stringOrderType="alphabetAsc")
-    # the indexer sends unseen values to index len(labels); dropping the last slot makes them all zeros
-    encoder = OneHotEncoder(inputCols=[f"_idx_{c}" for c in categorical], outputCols=[f"_oh_{c}" for c in categorical],
-                            handleInvalid="error", dropLast=True)
-    assembler = VectorAssembler(inputCols=[f"_num_{c}" for c in numeric] + [f"_oh_{c}" for c in categorical],
-                                outputCol="features", handleInvalid="keep")
-    gbt = params.classifier("weight" if weighted else None)
-    data = class_weight_column(train) if weighted else train
-    data = data.persist()
+    gbt = (params or BoostParams()).classifier("weight" if weighted else None)
+    data = (class_weight_column(train) if weighted else train).persist()
     try:
-        pm = Pipeline(stages=[prep, indexer, encoder, assembler, gbt]).fit(data)
+        pm = Pipeline(stages=[*preprocessing(train, numeric, categorical), gbt]).fit(data)
     finally:
         data.unpersist()
     return FraudModel(pm, threshold, list(numeric), list(categorical), name)

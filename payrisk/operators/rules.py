@@ -264,7 +264,7 @@ def merchant_limits(df: DataFrame, merchants: DataFrame, settings: DataFrame) ->
 
     Payment names match registrations after trimming and lower-casing; the tier
     in force at a time is that of the latest matching registration at or before
-    it. The registrations and tier limits are small reference tables
+    it; a registration without a tier has no limits. The registrations and tier limits are small reference tables
     (broadcast); daily totals are a partial aggregate per (merchant, date).
     """
     reg = merchants.select(
@@ -272,7 +272,7 @@ def merchant_limits(df: DataFrame, merchants: DataFrame, settings: DataFrame) ->
         F.col("merchant_name").alias("merchant"),
         "risk_tier",
         "onboarded_at",
-    ).join(F.broadcast(tier_limits(settings)), "risk_tier")
+    ).join(F.broadcast(tier_limits(settings)), "risk_tier", "left")
     reg = F.broadcast(reg)
     p = df.select("payment_id", TS, "amount", F.lower(F.trim("merchant_name")).alias("_name"))
 

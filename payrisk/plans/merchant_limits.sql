@@ -7,7 +7,7 @@ WITH p AS (
     max(CASE WHEN name = 'daily_limit' THEN value END) AS daily_limit
   FROM alert_settings WHERE section LIKE 'tier_%' GROUP BY 1),
 r AS (SELECT lower(trim(merchant_name)) AS n, merchant_name AS merchant, onboarded_at, single_limit, daily_limit
-      FROM merchants JOIN t USING (risk_tier)),
+      FROM merchants LEFT JOIN t USING (risk_tier)),
 ps AS (
   SELECT p.payment_id, p.amount, p.adjusted_pmt_created_at AS ts, r.merchant, r.single_limit FROM p JOIN r
     ON lower(trim(p.merchant_name)) = r.n AND r.onboarded_at <= p.adjusted_pmt_created_at

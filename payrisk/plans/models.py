@@ -3,14 +3,15 @@
 Features are computed on the whole payment history, so every payment - in
 training or scoring - sees its real past. The boosted-tree settings default to
 100 rounds of depth 4 at learning rate 0.01 with row and column sampling 0.8.
-A model trained for a data folder is saved under the shared checkpoint folder
-and reused by the jobs that need "the saved model".
+Training jobs always fit anew and save the model under the shared checkpoint
+folder; the jobs that need "the saved model" load the last one.
 """
 
 from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from payrisk.operators import model as MD
 from payrisk.operators import scoring as SC
 from payrisk.session import checkpoint_root, scratch_path
 from payrisk.sources.sinks import long_metrics, write_csv
-from payrisk.sources.tables import load_payments
+from payrisk.sources.tables import load_payments, read_or_none
 
 CUTOFF = "2025-03-15 00:00:00"
 MODEL_LAYOUT = 2  # bump when the saved pipeline's layout changes, so stale models are not reused
@@ -68,22 +69,28 @@ def _model_key(data_dir: str, cutoff: str, params: MD.BoostParams, inclusive: bo
     return hashlib.sha1(raw.encode()).hexdigest()[:16]
 
 
+def train_model(
+    table: DataFrame, data_dir: str, cutoff: str = CUTOFF, params: MD.BoostParams | None = None, inclusive: bool = False,
+) -> MD.FraudModel:
+    """Train on the table's payments before (or, ``inclusive``, at or before) the cutoff, and save the model."""
+    params = params or MD.BoostParams()
+    key, t = _model_key(data_dir, cutoff, params, inclusive), C.ntz(cutoff)
+    model = MD.fit_model(table.where(F.col(TS) <= t if inclusive else F.col(TS) < t), params, name=f"gbt_{key}")
+    model.save(f"{checkpoint_root(table.sparkSession)}/payrisk/models/{key}")
+    return model
+
+
 def trained_model(
     spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, params: MD.BoostParams | None = None, inclusive: bool = False,
 ) -> MD.FraudModel:
-    """The model trained on payments before (or, ``inclusive``, at or before) the cutoff, saved once per data folder."""
-    params = params or MD.BoostParams()
-    path = f"{checkpoint_root(spark)}/payrisk/models/{_model_key(data_dir, cutoff, params, inclusive)}"
+    """The model last saved for a data folder and these settings; trained now if there is none."""
+    key = _model_key(data_dir, cutoff, params or MD.BoostParams(), inclusive)
     try:
-        return MD.FraudModel.load(path)
-    except Exception:
-        pass
-    table = model_table(load_payments(spark, data_dir))
-    t = C.ntz(cutoff)
-    train = table.where(F.col(TS) <= t) if inclusive else table.where(F.col(TS) < t)
-    model = MD.fit_model(train, params, name=f"gbt_{_model_key(data_dir, cutoff, params, inclusive)}")
-    model.save(path)
-    return MD.FraudModel.load(path)
+        return MD.FraudModel.load(f"{checkpoint_root(spark)}/payrisk/models/{key}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return train_model(model_table(load_payments(spark, data_dir)).checkpoint(), data_dir, cutoff, params, inclusive)
 
 
 def holdout_model_run(
@@ -105,8 +112,10 @@ def holdout_model_run(
     table = model_table(load_payments(spark, data_dir))
     t = C.ntz(cutoff)
     table = table.withColumn("split", F.when(F.col(TS) < t, "train").otherwise("test"))
+    checkpoint_root(spark)
+    table = table.checkpoint()
     check_classes(table)
-    model = trained_model(spark, data_dir, cutoff, params)
+    model = train_model(table, data_dir, cutoff, params)
     scored = MD.score(model, table).persist()
     metrics = split_metrics(scored, threshold)
     out = output_dir or scratch_path(spark, "holdout")
@@ -136,12 +145,13 @@ def future_scoring_run(
     the prediction summary, the classification report and the monetary
     impact under ``output_dir``.
     """
-    table = model_table(load_payments(spark, data_dir))
+    checkpoint_root(spark)
+    table = model_table(load_payments(spark, data_dir)).checkpoint()
     t = C.ntz(cutoff)
     later = table.where(F.col(TS) > t)
     if later.select("payment_id").limit(1).count() == 0:
         raise SplitError(f"no payment after {cutoff}")
-    model = trained_model(spark, data_dir, cutoff, inclusive=True)
+    model = train_model(table, data_dir, cutoff, inclusive=True)
     scored = MD.score(model, later).withColumn("fraud_flag", F.col("label"))
     scored = SC.risk_levels(scored, threshold)
     out = output_dir or scratch_path(spark, "future")
@@ -158,10 +168,7 @@ def append_scores(scores: DataFrame, path: str) -> DataFrame:
     """Add scores to a score table keyed by (payment_id, model_version); a rerun replaces its rows."""
     spark = scores.sparkSession
     checkpoint_root(spark)
-    try:
-        existing = spark.read.parquet(path)
-    except Exception:
-        existing = None
+    existing = read_or_none(spark, path)
     rows = scores
     if existing is not None:
         keep = existing.join(scores.select("payment_id", "model_version"), ["payment_id", "model_version"], "left_anti")

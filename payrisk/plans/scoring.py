@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from payrisk.operators import evaluation as EV
 from payrisk.operators import rules as RU
 from payrisk.operators import scoring as SC
+from payrisk.session import scratch_path
 from payrisk.sources.sinks import write_csv
 from payrisk.sources.tables import (
     load_current_scores,
@@ -40,18 +41,16 @@ def risk_levels(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> D
 
 
 def high_risk_payments(spark: SparkSession, data_dir: str, threshold: float = 0.5, export_path: str | None = None) -> DataFrame:
-    """Payments scoring at or above the flag threshold; optionally exported as a CSV folder."""
+    """Payments scoring at or above the flag threshold, also written as a CSV folder (default: a fresh one)."""
     out = SC.high_risk_payments(load_scored_payments(spark, data_dir), threshold)
-    if export_path:
-        write_csv(out, export_path)
+    write_csv(out, export_path or scratch_path(spark, "export"))
     return out
 
 
 def review_queue(spark: SparkSession, data_dir: str, export_path: str | None = None) -> DataFrame:
-    """High and Very High payments for manual review; optionally exported as a CSV folder."""
+    """High and Very High payments for manual review, also written as a CSV folder (default: a fresh one)."""
     out = SC.review_queue(load_scored_payments(spark, data_dir))
-    if export_path:
-        write_csv(out, export_path)
+    write_csv(out, export_path or scratch_path(spark, "export"))
     return out
 
 
@@ -195,10 +194,10 @@ def merchant_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard pluggable rule set over all scored payments, as alerts in one schema."""
+    """The standard pluggable rule set over all payments, scored or not, as alerts in one schema."""
     settings = read_settings(spark, data_dir)
     cfg = {sec: setting_values(settings, sec) for sec in ("alerting", "high_risk", "volume", "amount")}
-    return RU.evaluate_alerts(load_scored_payments(spark, data_dir), RU.default_alert_rules(cfg))
+    return RU.evaluate_alerts(load_scored_payments(spark, data_dir, "left"), RU.default_alert_rules(cfg))
 
 
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:

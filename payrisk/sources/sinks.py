@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.session import checkpoint_root
+from payrisk.sources.tables import read_or_none
 
 METRICS_SCHEMA = "dataset string, metric string, value double"
 
@@ -48,12 +49,8 @@ def append_history(history: DataFrame, path: str, run_key: str = "run_start") ->
     """
     spark = history.sparkSession
     checkpoint_root(spark)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     rows = history.withColumn("run_date", F.to_date(run_key))
-    try:
-        existing = spark.read.parquet(path)
-    except Exception:
-        existing = None
+    existing = read_or_none(spark, path)
     if existing is not None:
         dates = rows.select("run_date").distinct()
         keep = existing.join(F.broadcast(dates), "run_date", "left_semi").join(
@@ -61,7 +58,7 @@ def append_history(history: DataFrame, path: str, run_key: str = "run_start") ->
         )
         # materialize in the shared checkpoint folder before the partitions it read are replaced
         rows = keep.unionByName(rows.select(*keep.columns)).checkpoint(eager=True)
-    rows.write.mode("overwrite").partitionBy("run_date").parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path)
 
 
 def read_history(spark: SparkSession, path: str, retention_days: int = 90, now: dt.datetime | None = None) -> DataFrame:

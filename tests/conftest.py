@@ -18,18 +18,19 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from pyspark import SparkConf
     from pyspark.sql import SparkSession
 
+    shared = SparkConf().get("spark.checkpoint.dir") or tempfile.mkdtemp(prefix="payrisk-ckpt-")
     s = (
         SparkSession.builder.master("local[4]")
         .appName("payrisk-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.checkpoint.dir", shared)
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="payrisk-ckpt-"))
     yield s
 
 
