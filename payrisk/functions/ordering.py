@@ -14,31 +14,47 @@ pieces that many tasks can work on, then add the totals of earlier pieces:
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrisk.functions.columns import MICROS_PER_DAY, col
+from payrisk.functions.columns import MICROS_PER_DAY, clean_double, col
 
-DEFAULT_BUCKETS = 200
+#: Rows that one range bucket is meant to hold, and the finest cut of a column's quantiles.
+BUCKET_ROWS = 250_000
+FINEST_CUT = 4_000
 
 
-def _bucketize(df: DataFrame, value: Column, buckets: int, out: str, edges: Sequence[float] | None = None) -> DataFrame:
+def _range_edges(d: DataFrame, value: str, buckets: int | None) -> list[float]:
+    """Values that cut a column into ranges of like row counts: as many as the rows need, or ``buckets``.
+
+    The edges are approximate quantiles, found in one pass together with the row
+    count. At most ``FINEST_CUT`` numbers reach the Spark driver whatever the
+    data size.
+    """
+    cut = buckets or FINEST_CUT
+    shares = ", ".join(f"{i / cut}D" for i in range(1, cut))
+    if not shares:
+        return []
+    found = d.agg(F.count(value).alias("n"), F.expr(f"percentile_approx({value}, array({shares}), {10 * FINEST_CUT})").alias("e")).first()
+    wanted = buckets or min(cut, max(8, found["n"] // BUCKET_ROWS))
+    return [found["e"][i * cut // wanted - 1] for i in range(1, wanted)] if found["e"] else []
+
+
+def _bucketize(df: DataFrame, value: Column, buckets: int | None, out: str, edges: Sequence[float] | None = None) -> DataFrame:
     """Add ``out``: a range-bucket id of ``value``.
 
-    Edges are given (for values with a known range) or taken at approximate
-    quantiles; either way they are at most ``buckets - 1`` numbers, so bringing
-    them to the Spark driver is bounded whatever the data size. Equal values
-    always share a bucket. NULL values get bucket 0.
+    Edges are given (for values with a known range) or found by
+    :func:`_range_edges`. Equal values always share a bucket. NULL values get
+    bucket 0.
     """
     tmp = "_bk_value"
     d = df.withColumn(tmp, value.cast("double"))
     if edges is None:
-        probs = [i / buckets for i in range(1, buckets)]
-        edges = d.agg(F.percentile_approx(F.col(tmp), probs, 10_000).alias("e")).first()["e"] if probs else None
-    edges = sorted({float(e) for e in (edges or []) if e is not None})
+        edges = _range_edges(d, tmp, buckets)
+    edges = sorted({float(e) for e in edges})
     splits = [float("-inf")] + edges + [float("inf")]
     if len(splits) < 3:
         return d.withColumn(out, F.lit(0.0)).drop(tmp)
@@ -53,7 +69,7 @@ def ordered_prefix(
     sums: Mapping[str, Column],
     group: Sequence[str] = (),
     inclusive: bool = True,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     edges: Sequence[float] | None = None,
     totals: bool = False,
 ) -> DataFrame:
@@ -87,7 +103,7 @@ def ordered_prefix(
         grand = bucket_tot.groupBy(*group).agg(*[F.sum(f"_t_{n}").alias(f"{n}_total") for n in names])
         offsets = offsets.join(grand, list(group), "left") if group else offsets.crossJoin(grand)
     if not group:
-        offsets = F.broadcast(offsets)  # at most `buckets` rows
+        offsets = F.broadcast(offsets)  # one row per bucket
     d = d.join(offsets, [*group, "_pb"], "left")
     own = {n: F.col(f"_v_{n}") if not inclusive else F.lit(0) for n in names}
     d = d.withColumns({n: F.col(f"_i_{n}") - own[n] + F.coalesce(F.col(f"_o_{n}"), F.lit(0)) for n in names})
@@ -95,6 +111,21 @@ def ordered_prefix(
     return d.drop(*drop)
 
 
+def exact_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row with the exact, interpolated median of each numeric column; NULL and NaN don't count.
+
+    Values are counted per (column, value) and the middle ones are found by a
+    bucketed running count, so no task holds all distinct values of a column.
+    """
+    long = df.select([clean_double(c).alias(c) for c in cols]).unpivot([], list(cols), "_col", "_val")
+    counts = long.where(F.col("_val").isNotNull()).groupBy("_col", "_val").agg(F.count(F.lit(1)).alias("_e"))
+    ranked = ordered_prefix(counts, [("_val", True)], {"_b": F.col("_e")}, group=["_col"], inclusive=False, totals=True)
+    n, first, end = F.col("_b_total"), F.col("_b"), F.col("_b") + F.col("_e")
+    halves = [F.when((middle >= first) & (middle < end), 0.5).otherwise(0.0) for middle in (F.floor((n - 1) / 2), F.floor(n / 2))]
+    share = halves[0] + halves[1]
+    return ranked.where(share > 0).agg(*[F.sum(F.when(F.col("_col") == c, F.col("_val") * share)).alias(c) for c in cols])
+
+
 def keyed_prefix(
     df: DataFrame,
     key: str | Column,
@@ -182,12 +213,11 @@ def previous_rows(
     return d.drop("_key", "_blk", "_inb", "_rd", "_ctx")
 
 
-def _frame(w, width: int, closed: str):
+def _bounds(width: int, closed: str) -> tuple[int, int]:
+    """Offsets ``(low, high)``: the range holds the times in ``(t + low, t + high]``."""
     if closed == "left":
-        return w.rangeBetween(-width, -1)
-    if closed == "right":
-        return w.rangeBetween(-(width - 1), 0)
-    return w.rangeBetween(-(width - 1), -1)
+        return -width - 1, -1
+    return -width, 0 if closed == "right" else -1
 
 
 def range_counts(
@@ -203,7 +233,8 @@ def range_counts(
 
     ``sums`` maps further output names to ``(value column, width)``; each gets
     ``<name>_sum`` and ``<name>_n``, the sum and count of non-NULL values in
-    that range (so a mean is their ratio).
+    that range (so a mean is their ratio). The values must be integers or
+    decimals, whose sums can be subtracted exactly.
 
     ``closed='left'`` counts other rows in ``[t - w, t)`` (rows at the same instant
     are not counted); ``closed='right'`` counts rows in ``(t - w, t]``, this one
@@ -214,7 +245,10 @@ def range_counts(
     range; each row is also sent to the next bucket as context (with its other
     columns blanked, so the copy is small), so every bucket sees all the
     history its rows need. A key holding a third of all rows is spread over
-    all of its time buckets. The input is read once and nothing is joined back.
+    all of its time buckets, and rows of a NULL key over their instants. The
+    input is read once and nothing is joined back. A range is the difference of
+    two running totals, so the work grows with the rows and not with the rows
+    in each range.
     """
     sums = dict(sums or {})
     width = max([*widths.values(), *[w for _, w in sums.values()]])
@@ -226,15 +260,20 @@ def range_counts(
     keep = {us, "_key", "_b", "_ctx", *[v for v, _ in sums.values()]}
     x = x.select(*[F.col(c) if c in keep else F.when(own, F.col(c)).alias(c) for c in x.columns])
     x = x.withColumn("_b", F.col("_b") + F.col("_ctx"))
-    w = Window.partitionBy("_key", "_b").orderBy(us)
+    w = Window.partitionBy("_key", "_b", F.when(F.col("_key").isNull(), F.col(us))).orderBy(us)
+    keyed = F.col("_key").isNotNull()
+
+    def within(total: Callable[[], Column], width: int) -> Column:
+        low, high = _bounds(width, closed)
+        upto = [F.coalesce(total().over(w.rangeBetween(Window.unboundedPreceding, end)), F.lit(0)) for end in (high, low)]
+        return upto[0] - upto[1]
+
     cnt = {}
     for name, wd in widths.items():
-        frame = _frame(w, wd, closed)
-        c = F.count(F.lit(1)).over(frame)
-        cnt[name] = F.when(F.col("_key").isNull(), F.lit(null_value).cast("bigint")).otherwise(c.cast("bigint"))
+        c = within(lambda: F.count(F.lit(1)), wd).cast("bigint")
+        cnt[name] = F.when(keyed, c).otherwise(F.lit(null_value).cast("bigint"))
     for name, (v, wd) in sums.items():
-        frame = _frame(w, wd, closed)
-        cnt[f"{name}_sum"] = F.when(F.col("_key").isNotNull(), F.sum(v).over(frame))
-        cnt[f"{name}_n"] = F.when(F.col("_key").isNotNull(), F.count(v).over(frame))
+        cnt[f"{name}_sum"] = F.when(keyed, within(lambda v=v: F.sum(v), wd))
+        cnt[f"{name}_n"] = F.when(keyed, within(lambda v=v: F.count(v), wd))
     out = x.withColumns(cnt).where(own)
     return out.drop("_key", "_b", "_ctx")

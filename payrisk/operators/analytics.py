@@ -301,32 +301,17 @@ def incident_comparison(df: DataFrame, day: str = "2025-03-11") -> DataFrame:
     return g.select("period", "payments", "avg_amount", safe_div(F.col("payments").cast("double"), F.col("_ips")).alias("payments_per_ip"))
 
 
-def approx_distinct_consumers(df: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Per merchant: exact payments and HyperLogLog++ estimates of distinct consumers and IPs.
+def approx_distinct_consumers(df: DataFrame, log_size: int = 14) -> DataFrame:
+    """Per merchant: exact payments and theta-sketch estimates of distinct consumers and IPs.
 
-    ``rsd`` is the sketch's relative standard deviation. Merchants whose
-    estimate is under ``exact_below`` are recounted exactly (their distinct
-    values are few by definition), so small counts carry no sketch error.
+    A sketch keeps up to ``2 ** log_size`` hashes: counts below that are exact,
+    larger ones have a relative standard deviation of ``2 ** (-log_size / 2)``.
     """
-    d = df.where(F.col("merchant_name").isNotNull())
-    est = d.groupBy("merchant_name").agg(
-        F.count(F.lit(1)).alias("payments"),
-        F.approx_count_distinct("hashed_consumer_id", rsd).alias("_c"),
-        F.approx_count_distinct("hashed_ip", rsd).alias("_i"),
-    )
-    small = est.where((F.col("_c") < exact_below) | (F.col("_i") < exact_below)).select("merchant_name")
-    exact = d.join(small, "merchant_name", "left_semi").groupBy("merchant_name").agg(
-        F.count_distinct("hashed_consumer_id").alias("_ec"), F.count_distinct("hashed_ip").alias("_ei")
-    )
-    j = est.join(exact, "merchant_name", "left")
-    return j.select(
-        "merchant_name",
-        "payments",
-        F.when(F.col("_c") < exact_below, F.col("_ec")).otherwise(F.col("_c")).cast("bigint").alias("consumers"),
-        F.when(F.col("_i") < exact_below, F.col("_ei")).otherwise(F.col("_i")).cast("bigint").alias("ips"),
+    distinct = lambda c: F.theta_sketch_estimate(F.theta_sketch_agg(c, log_size)).cast("bigint")
+    return df.where(F.col("merchant_name").isNotNull()).groupBy("merchant_name").agg(
+        F.count(F.lit(1)).alias("payments"), distinct("hashed_consumer_id").alias("consumers"), distinct("hashed_ip").alias("ips")
     )
 
-
 def shared_ip_consumers(df: DataFrame, k: int = 20) -> DataFrame:
     """IPs used by the most distinct consumers, with payments and frauds; the top ``k``.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions.columns import clean_double, label
+from payrisk.functions.ordering import exact_medians
 from payrisk.sources.tables import DOUBLE_COLUMNS, REQUIRED_PAYMENT_COLUMNS
 
 CATEGORY_COLUMNS = ("device", "version", "consumer_gender")
@@ -21,7 +22,7 @@ def fill_categories(df: DataFrame, cols: Sequence[str] = CATEGORY_COLUMNS, value
 
 def median_stats(df: DataFrame, cols: Sequence[str] = MEDIAN_COLUMNS) -> DataFrame:
     """One row with the exact, interpolated median of each column's non-null, non-NaN values."""
-    return df.agg(*[F.median(clean_double(c)).alias(c) for c in cols])
+    return exact_medians(df, cols)
 
 
 def impute_median(df: DataFrame, cols: Sequence[str] = MEDIAN_COLUMNS, stats: DataFrame | None = None) -> DataFrame:

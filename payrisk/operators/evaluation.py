@@ -10,6 +10,7 @@ whole curve in one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,9 @@ from payrisk.functions.columns import zero_div
 from payrisk.functions.ordering import ordered_prefix
 
 SCORE = "fraud_probability"
-# Bucket edges for probabilities sorted from the top: 1,024 equal slices of [0, 1], negated.
-PROBABILITY_EDGES = [-(i / 1024) for i in range(1024, 0, -1)]
+# Bucket edges for probabilities sorted from the top, negated: equal steps of the log-odds from 16 to
+# -16, so the slices are fine near 0 and 1, where models put most scores.
+PROBABILITY_EDGES = [-1 / (1 + math.exp(-i / 64)) for i in range(1024, -1025, -1)]
 
 
 def _y() -> F.Column:
@@ -71,7 +73,7 @@ def score_table(df: DataFrame, score: str = SCORE, group=()) -> DataFrame:
     """Per distinct score (per group): positives, negatives and their running sums from the top.
 
     Columns: group..., score, pos, neg, tp, fp (inclusive running sums), P, N.
-    Scores are probabilities, so the running sums use fixed slices of [0, 1]
+    Scores are probabilities, so the running sums use fixed slices of the log-odds
     (values outside still sort correctly, in the end slices) and need no
     extra pass over the data.
     """

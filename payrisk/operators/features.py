@@ -294,10 +294,11 @@ def expanding_fraud_rate(
     """The key's fraud rate over its strictly earlier payments in (time, id) order.
 
     NULL for the key's first payment and for NULL keys. Adding later payments
-    never changes a value, so it is usable as a model input.
+    never changes a value, so it is usable as a model input. A few device kinds
+    and merchants hold most payments, so the blocks are hours.
     """
     d = with_us(df)
-    d = keyed_prefix(d, key, US, "payment_id", {"_n": F.lit(1), "_s": C.label()}, inclusive=False)
+    d = keyed_prefix(d, key, US, "payment_id", {"_n": F.lit(1), "_s": C.label()}, inclusive=False, block_us=HOUR_US)
     return d.withColumn(out, F.when(F.col("_n") > 0, F.col("_s") / F.col("_n"))).drop("_n", "_s")
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payrisk.functions import columns as C
-from payrisk.functions.ordering import ordered_prefix
+from payrisk.functions.ordering import exact_medians, ordered_prefix
 from payrisk.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TS
 
 SCORE = "fraud_probability"
@@ -99,13 +99,13 @@ class FraudModel:
 
 
 def median_and_scale_stats(train: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float | None, float, float]]:
-    """Per column (median, mean, scale) from training rows in one aggregate pass.
+    """Per column (median, mean, scale) from training rows.
 
     The mean and population standard deviation are of the median-filled
     values, so they equal what the filled column would give. A zero or
     undefined deviation becomes a scale of 1.
     """
-    meds = train.agg(*[F.median(C.clean_double(c)).alias(c) for c in cols]).first()
+    meds = exact_medians(train, cols).first()
     filled = [F.coalesce(C.clean_double(c), F.lit(meds[c])).alias(c) for c in cols]
     t = train.select(*filled)
     agg = t.agg(*[F.avg(c).alias(f"m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).first()
@@ -182,10 +182,8 @@ def feature_importance(model: FraudModel, spark: SparkSession, k: int = 20) -> D
     """Top ``k`` normalized importances with one-hot slots named ``column=category``; ties by name."""
     gbt = model.pipeline.stages[-1]
     imp = gbt.featureImportances.toArray().tolist()
-    names = model.feature_names()
-    if len(names) != len(imp):
-        names = [f"f{i}" for i in range(len(imp))]
-    df = spark.createDataFrame(list(zip(names, [float(x) for x in imp])), "feature string, importance double")
+    named = list(zip(model.feature_names(), [float(x) for x in imp], strict=True))
+    df = spark.createDataFrame(named, "feature string, importance double")
     w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
     return df.orderBy(F.col("importance").desc(), F.col("feature").asc()).limit(k).select(
         F.row_number().over(w).cast("int").alias("rank"), "feature", "importance"

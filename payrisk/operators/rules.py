@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payrisk.functions import columns as C
-from payrisk.functions.columns import MICROS_PER_HOUR, flag, spread_key
+from payrisk.functions.columns import MICROS_PER_HOUR, flag
 from payrisk.functions.ordering import keyed_prefix, previous_rows
 from payrisk.operators import features as FT
 
@@ -188,12 +188,8 @@ def volume_surge(df: DataFrame, pct: float = 200, baseline_hours: int = 168) ->
 def amount_limits(df: DataFrame, single: float = 100_000, daily: float = 1_000_000) -> DataFrame:
     """Payments above the single limit, and payments that take the consumer's running daily total above the daily limit."""
     d = FT.with_us(df)
-    w = (
-        Window.partitionBy(*spread_key("hashed_consumer_id"), F.to_date(TS))
-        .orderBy(US, "payment_id")
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    d = d.withColumn("_running", F.when(F.col("hashed_consumer_id").isNotNull(), F.sum("amount").over(w)))
+    day = F.when(F.col("hashed_consumer_id").isNotNull(), F.struct("hashed_consumer_id", F.to_date(TS).alias("day")))
+    d = keyed_prefix(d, day, US, "payment_id", {"_running": F.col("amount")}, inclusive=True, block_us=MICROS_PER_HOUR)
     entries = F.array(
         F.struct(
             F.lit("single").alias("rule"),

@@ -165,16 +165,23 @@ def future_scoring_run(
 
 
 def append_scores(scores: DataFrame, path: str) -> DataFrame:
-    """Add scores to a score table keyed by (payment_id, model_version); a rerun replaces its rows."""
+    """Add scores to a score table keyed by (payment_id, model_version) and return the table.
+
+    Files are only ever added, each with the number of its run; readers take a
+    key's rows of the latest run, so a rerun replaces its scores, also after a stop.
+    """
     spark = scores.sparkSession
-    checkpoint_root(spark)
     existing = read_or_none(spark, path)
-    rows = scores
-    if existing is not None:
-        keep = existing.join(scores.select("payment_id", "model_version"), ["payment_id", "model_version"], "left_anti")
-        rows = keep.unionByName(scores.select(*keep.columns)).checkpoint(eager=True)
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    run = 1 if existing is None else existing.agg(F.coalesce(F.max("run"), F.lit(0))).first()[0] + 1
+    scores.withColumn("run", F.lit(run).cast("long")).write.mode("append").parquet(path)
+    return read_score_table(spark, path)
+
+
+def read_score_table(spark: SparkSession, path: str) -> DataFrame:
+    """The latest score of each (payment_id, model_version) in a score table."""
+    rows, key = spark.read.parquet(path), ["payment_id", "model_version"]
+    values = [c for c in rows.columns if c not in (*key, "run")]
+    return rows.groupBy(*key).agg(F.max_by(F.struct(*values), "run").alias("_v")).select(*key, "_v.*")
 
 
 def score_range(

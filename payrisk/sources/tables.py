@@ -65,8 +65,8 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the schema's columns by name, cast to their types; NaN doubles become NULL.
+def conform(df: DataFrame, schema: T.StructType, nan_as_null: bool = True) -> DataFrame:
+    """Select the schema's columns by name, cast to their types; NaN doubles become NULL unless told otherwise.
 
     A column missing from the input is an error naming it.
     """
@@ -76,13 +76,15 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     out: list[Column] = []
     for f in schema.fields:
         c = F.col(f.name).cast(f.dataType)
-        if isinstance(f.dataType, T.DoubleType):
+        if nan_as_null and isinstance(f.dataType, T.DoubleType):
             c = clean_double(c)
         out.append(c.alias(f.name))
     return df.select(*out)
 
 
-def read_payments(spark: SparkSession, path: str, fmt: str = "parquet", with_received: bool = True) -> DataFrame:
+def read_payments(
+    spark: SparkSession, path: str, fmt: str = "parquet", with_received: bool = True, nan_as_null: bool = True,
+) -> DataFrame:
     """Scan a payments file or folder (Parquet or CSV with a header) into the declared schema."""
     if fmt == "csv":
         raw = spark.read.option("header", True).csv(path)
@@ -90,7 +92,7 @@ def read_payments(spark: SparkSession, path: str, fmt: str = "parquet", with_rec
         raw = spark.read.format(fmt).load(path)
     keep_received = with_received and "received_at" in raw.columns
     fields = PAYMENTS_SCHEMA.fields if keep_received else PAYMENTS_SCHEMA.fields[:-1]
-    return conform(raw, T.StructType(fields))
+    return conform(raw, T.StructType(fields), nan_as_null)
 
 
 def distinct_payments(payments: DataFrame) -> DataFrame:
