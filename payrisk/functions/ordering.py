@@ -43,19 +43,14 @@ def _range_edges(d: DataFrame, value: str, buckets: int | None) -> list[float]:
     return [found["e"][i * cut // wanted - 1] for i in range(1, wanted)] if found["e"] else []
 
 
-def _bucketize(df: DataFrame, value: Column, buckets: int | None, out: str, edges: Sequence[float] | None = None) -> DataFrame:
+def _bucketize(df: DataFrame, value: Column, buckets: int | None, out: str) -> DataFrame:
     """Add ``out``: a range-bucket id of ``value``.
 
-    Edges are given (for values with a known range) or found by
-    :func:`_range_edges`. Equal values always share a bucket. NULL values get
-    bucket 0.
+    Equal values always share a bucket. NULL values get bucket 0.
     """
     tmp = "_bk_value"
     d = df.withColumn(tmp, value.cast("double"))
-    if edges is None:
-        edges = _range_edges(d, tmp, buckets)
-    edges = sorted({float(e) for e in edges})
-    splits = [float("-inf")] + edges + [float("inf")]
+    splits = [float("-inf"), *sorted({float(e) for e in _range_edges(d, tmp, buckets)}), float("inf")]
     if len(splits) < 3:
         return d.withColumn(out, F.lit(0.0)).drop(tmp)
     d = d.withColumn(tmp, F.coalesce(F.col(tmp), F.lit(float("-inf"))))
@@ -63,6 +58,12 @@ def _bucketize(df: DataFrame, value: Column, buckets: int | None, out: str, edge
     return b.transform(d).drop(tmp)
 
 
+def magnitude_slice(value: str | Column) -> Column:
+    """A range-bucket id for numbers of any size: steps of a thousandth of the magnitude."""
+    v = col(value).cast("double")
+    return F.signum(v) * F.floor(F.log1p(F.abs(v)) * 1024)
+
+
 def ordered_prefix(
     df: DataFrame,
     order: Sequence[tuple[str, bool]],
@@ -70,7 +71,7 @@ def ordered_prefix(
     group: Sequence[str] = (),
     inclusive: bool = True,
     buckets: int | None = None,
-    edges: Sequence[float] | None = None,
+    slices: Column | None = None,
     totals: bool = False,
 ) -> DataFrame:
     """Add running sums of ``sums`` along ``order`` (``(column, ascending)`` pairs).
@@ -78,8 +79,8 @@ def ordered_prefix(
     With ``inclusive`` the current row counts; otherwise only rows strictly
     before it in the order. The order must be total (break ties with a key)
     unless tied rows may be summed in any order. Runs per ``group`` when given.
-    ``edges`` fixes the bucket edges (in the sort direction) and saves the
-    quantile pass when the value range is known. With ``totals`` each row also
+    ``slices`` gives the buckets of values whose spread is known, as numbers that
+    never fall along the order, and saves the quantile pass. With ``totals`` each row also
     gets ``<name>_total``, the sum over its whole group.
 
     The input is shuffled once: bucket totals are read from the windowed rows
@@ -88,7 +89,7 @@ def ordered_prefix(
     """
     first, asc = order[0]
     bval = F.col(first).cast("double") if asc else -F.col(first).cast("double")
-    d = _bucketize(df, bval, buckets, "_pb", edges)
+    d = _bucketize(df, bval, buckets, "_pb") if slices is None else df.withColumn("_pb", slices)
     sort_cols = [F.col(c).asc_nulls_first() if a else F.col(c).desc_nulls_last() for c, a in order]
     w_in = Window.partitionBy(*group, "_pb").orderBy(*sort_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     names = list(sums)
@@ -119,7 +120,8 @@ def exact_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """
     long = df.select([clean_double(c).alias(c) for c in cols]).unpivot([], list(cols), "_col", "_val")
     counts = long.where(F.col("_val").isNotNull()).groupBy("_col", "_val").agg(F.count(F.lit(1)).alias("_e"))
-    ranked = ordered_prefix(counts, [("_val", True)], {"_b": F.col("_e")}, group=["_col"], inclusive=False, totals=True)
+    ranked = ordered_prefix(counts, [("_val", True)], {"_b": F.col("_e")}, group=["_col"], inclusive=False,
+                            slices=magnitude_slice("_val"), totals=True)
     n, first, end = F.col("_b_total"), F.col("_b"), F.col("_b") + F.col("_e")
     halves = [F.when((middle >= first) & (middle < end), 0.5).otherwise(0.0) for middle in (F.floor((n - 1) / 2), F.floor(n / 2))]
     share = halves[0] + halves[1]

@@ -10,7 +10,6 @@ whole curve in one task.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +20,6 @@ from payrisk.functions.columns import zero_div
 from payrisk.functions.ordering import ordered_prefix
 
 SCORE = "fraud_probability"
-# Bucket edges for probabilities sorted from the top, negated: equal steps of the log-odds from 16 to
-# -16, so the slices are fine near 0 and 1, where models put most scores.
-PROBABILITY_EDGES = [-1 / (1 + math.exp(-i / 64)) for i in range(1024, -1025, -1)]
 
 
 def _y() -> F.Column:
@@ -73,15 +69,16 @@ def score_table(df: DataFrame, score: str = SCORE, group=()) -> DataFrame:
     """Per distinct score (per group): positives, negatives and their running sums from the top.
 
     Columns: group..., score, pos, neg, tp, fp (inclusive running sums), P, N.
-    Scores are probabilities, so the running sums use fixed slices of the log-odds
-    (values outside still sort correctly, in the end slices) and need no
-    extra pass over the data.
+    Scores are probabilities, so the running sums use slices of the log-odds, which
+    are fine near 0 and 1, where models put most scores (values outside still
+    sort correctly, in the end slices), and need no extra pass over the data.
     """
+    p = F.greatest(F.least(F.col("s").cast("double"), F.lit(1 - 1e-9)), F.lit(1e-9))
     per = df.where(F.col(score).isNotNull()).groupBy(*group, F.col(score).alias("s")).agg(
         F.sum(_y()).cast("bigint").alias("pos"), F.count_if(_y() == 0).cast("bigint").alias("neg")
     )
     cum = ordered_prefix(per, [("s", False)], {"tp": F.col("pos"), "fp": F.col("neg")}, group=group, inclusive=True,
-                         edges=PROBABILITY_EDGES, totals=True)
+                         slices=-F.floor(F.ln(p / (1 - p)) * 64), totals=True)
     return cum.withColumnsRenamed({"tp_total": "P", "fp_total": "N"})
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions import columns as C
 from payrisk.functions.columns import MICROS_PER_HOUR, flag, micros
-from payrisk.functions.ordering import keyed_prefix, ordered_prefix, previous_rows, range_counts
+from payrisk.functions.ordering import keyed_prefix, magnitude_slice, ordered_prefix, previous_rows, range_counts
 from payrisk.functions.stats import safe_corr
 from payrisk.operators.cleaning import impute_median, median_stats
 
@@ -93,7 +93,7 @@ def amount_standing(df: DataFrame) -> DataFrame:
         (s1.cast("double") / n.cast("double")).alias("_mean"),
         F.sqrt(F.when(n > 1, (n * s2 - s1 * s1).cast("double") / (n * (n - 1)).cast("double"))).alias("_std"),
     )
-    below = ordered_prefix(per_value, [("amount", True)], {"_b": F.col("_e")}, inclusive=False)
+    below = ordered_prefix(per_value, [("amount", True)], {"_b": F.col("_e")}, inclusive=False, slices=magnitude_slice("amount"))
     ranks = below.crossJoin(F.broadcast(stats)).select(
         F.col("amount").alias("_amt"),
         ((F.col("_b") + (F.col("_e") + 1) / 2) / F.col("_n")).alias("amount_percentile"),
