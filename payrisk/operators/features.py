@@ -14,7 +14,9 @@ one row per payment. Windows come in three scalable forms:
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -187,15 +189,18 @@ def shifted_velocity(df: DataFrame, widths: Mapping[str, int] | None = None) ->
     return d.withColumns(cols).drop("_same", "_first", *[f"_o_{n}" for n in widths])
 
 
-def trailing_row_mean(df: DataFrame, n: int = 3) -> DataFrame:
+def trailing_row_mean(df: DataFrame, n: int = 3, means: tuple[float, float] | None = None) -> DataFrame:
     """Mean amount and mean account age of the consumer's up to ``n`` previous payments.
 
     When there are none (first payment, all NULL, NULL consumer) the value falls
-    back to the mean over all payments. The previous payments come from
+    back to the mean over all payments, or to the given ``means``. The previous payments come from
     :func:`previous_rows`, which works per (consumer, day) block.
     """
     d = with_us(df).withColumn("_age_h", C.account_age_hours(TS, ACC))
-    means = d.agg(F.avg("amount").alias("_m_amt"), F.avg("_age_h").alias("_m_age"))
+    if means is None:
+        overall = d.agg(F.avg("amount").alias("_m_amt"), F.avg("_age_h").alias("_m_age"))
+    else:
+        overall = df.sparkSession.createDataFrame([means], "_m_amt double, _m_age double")
     d = previous_rows(d, "hashed_consumer_id", US, "payment_id", ["amount", "_age_h"], n)
 
     def mean_of(field: str) -> Column:
@@ -204,7 +209,7 @@ def trailing_row_mean(df: DataFrame, n: int = 3) -> DataFrame:
         return F.when(F.size(vals) > 0, total / F.size(vals))
 
     d = d.withColumns({"_r_amt": mean_of("amount"), "_r_age": mean_of("_age_h")})
-    d = d.crossJoin(F.broadcast(means))
+    d = d.crossJoin(F.broadcast(overall))
     return d.withColumns(
         {
             "amount_rolling_mean": F.coalesce("_r_amt", "_m_amt"),
@@ -429,20 +434,68 @@ NUMERIC_FEATURES = [
 CATEGORICAL_FEATURES = ["device", "version", "merchant_name", "consumer_gender"]
 
 
-def feature_table(df: DataFrame) -> DataFrame:
+@dataclass
+class FeatureStats:
+    """What the features take from all training payments: fitted once and saved with a model.
+
+    ``amount_cuts`` are up to 1,000 rising amounts and ``amount_ranks`` the shares of
+    training payments up to each of them.
+    """
+
+    amount_mean: float | None = None
+    amount_std: float | None = None
+    account_age_mean: float | None = None
+    consumer_age_median: float | None = None
+    amount_cuts: list[float] = field(default_factory=list)
+    amount_ranks: list[float] = field(default_factory=list)
+
+
+def fit_feature_stats(train: DataFrame, cuts: int = 1000) -> FeatureStats:
+    """Fit the feature statistics on distinct training payments; a few numbers reach the Spark driver."""
+    shares = ", ".join(f"{i / cuts}D" for i in range(1, cuts))
+    row = train.agg(
+        F.avg("amount").alias("mean"),
+        F.stddev_samp("amount").alias("std"),
+        F.avg(C.account_age_hours(TS, ACC)).alias("age"),
+        F.expr(f"percentile_approx(amount, array({shares}), {10 * cuts})").alias("cuts"),
+    ).first()
+    ranks = {float(v): i / cuts for i, v in enumerate(row["cuts"] or [], 1)}
+    number = lambda v: None if v is None else float(v)
+    median = median_stats(train, ["consumer_age"]).first()[0]
+    return FeatureStats(number(row["mean"]), number(row["std"]), number(row["age"]), median, list(ranks), list(ranks.values()))
+
+
+def fitted_amount_standing(df: DataFrame, stats: FeatureStats) -> DataFrame:
+    """Amount z-score and percentile rank against the training payments."""
+    amount = F.col("amount").cast("double")
+    rank = F.lit(0.0)
+    if stats.amount_cuts:
+        splits = [float("-inf"), *stats.amount_cuts, float("inf")]
+        df = df.withColumn("_amt", F.coalesce(amount, F.lit(0.0)))
+        df = Bucketizer(splits=splits, inputCol="_amt", outputCol="_cut").transform(df)
+        rank = F.get(F.expr(f"array(0D, {', '.join(f'{r}D' for r in stats.amount_ranks)})"), F.col("_cut").cast("int"))
+    z = (amount - F.lit(stats.amount_mean)) / F.lit(stats.amount_std) if stats.amount_std else F.lit(None).cast("double")
+    return df.withColumns({"amount_zscore": z, "amount_percentile": F.when(amount.isNotNull(), rank)}).drop("_amt", "_cut")
+
+
+def feature_table(df: DataFrame, stats: FeatureStats | None = None) -> DataFrame:
     """Every engineered feature on distinct payments, before imputation and casting.
 
     Backward-looking windows see the whole history given, so scoring later
-    payments on this table uses their real past.
+    payments on this table uses their real past. With ``stats`` everything that is
+    measured against all payments comes from the training payments instead, so
+    a payment's features do not depend on which others are scored with it.
     """
     d = with_us(df)
     d = time_features(d)
     d = identity_features(d)
-    d = risk_bands(d)
-    d = amount_standing(d)
+    if stats is None:
+        d = amount_standing(risk_bands(d))
+    else:
+        ages = df.sparkSession.createDataFrame([(stats.consumer_age_median,)], "consumer_age double")
+        d = fitted_amount_standing(risk_bands(d, ages), stats)
     d = prior_velocity(d)
-    d = trailing_row_mean(d)
-    return d
+    return trailing_row_mean(d, means=stats and (stats.amount_mean, stats.account_age_mean))
 
 
 def model_inputs(features: DataFrame, keep: Sequence[str] = ("payment_id", "adjusted_pmt_created_at", "amount", "hashed_consumer_id", "fraud_flag")) -> DataFrame:

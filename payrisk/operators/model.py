@@ -19,7 +19,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions import columns as C
 from payrisk.functions.ordering import exact_medians, ordered_prefix
-from payrisk.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TS
+from payrisk.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TS, FeatureStats
 
 SCORE = "fraud_probability"
 
@@ -68,17 +68,19 @@ class BoostParams:
 
 @dataclass
 class FraudModel:
-    """A fitted pipeline with its decision threshold and input lists."""
+    """A fitted pipeline with its decision threshold, input lists and the statistics behind its features."""
 
     pipeline: PipelineModel
     threshold: float = 0.5
     numeric: list[str] = field(default_factory=lambda: list(NUMERIC_FEATURES))
     categorical: list[str] = field(default_factory=lambda: list(CATEGORICAL_FEATURES))
     name: str = "gbt"
+    stats: FeatureStats | None = None
 
     def save(self, path: str) -> None:
         self.pipeline.write().overwrite().save(f"{path}/pipeline")
-        meta = {"threshold": self.threshold, "numeric": self.numeric, "categorical": self.categorical, "name": self.name}
+        meta = {"threshold": self.threshold, "numeric": self.numeric, "categorical": self.categorical, "name": self.name,
+                "stats": self.stats and asdict(self.stats)}
         spark = SparkSession.getActiveSession()
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
 
@@ -86,7 +88,8 @@ class FraudModel:
     def load(path: str) -> FraudModel:
         spark = SparkSession.getActiveSession()
         meta = json.loads(spark.read.text(f"{path}/meta").first()["value"])
-        return FraudModel(PipelineModel.load(f"{path}/pipeline"), meta["threshold"], meta["numeric"], meta["categorical"], meta["name"])
+        stats = meta["stats"] and FeatureStats(**meta["stats"])
+        return FraudModel(PipelineModel.load(f"{path}/pipeline"), meta["threshold"], meta["numeric"], meta["categorical"], meta["name"], stats)
 
     def feature_names(self) -> list[str]:
         """Numeric names, then ``column=category`` for each one-hot slot, in vector order."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.functions import columns as C
@@ -25,7 +25,7 @@ from payrisk.sources.sinks import long_metrics, write_csv
 from payrisk.sources.tables import load_payments, read_or_none
 
 CUTOFF = "2025-03-15 00:00:00"
-MODEL_LAYOUT = 2  # bump when the saved pipeline's layout changes, so stale models are not reused
+MODEL_LAYOUT = 3  # bump when the saved pipeline's layout changes, so stale models are not reused
 TS = FT.TS
 
 
@@ -33,9 +33,23 @@ class SplitError(ValueError):
     """A time split lacks a class, or nothing follows the cutoff."""
 
 
-def model_table(payments: DataFrame) -> DataFrame:
-    """Distinct payments with the 23 model inputs, ``label`` and the columns reports need."""
-    return FT.model_inputs(FT.feature_table(payments))
+def model_table(payments: DataFrame, stats: FT.FeatureStats | None = None) -> DataFrame:
+    """Distinct payments with the 23 model inputs, ``label`` and the columns reports need.
+
+    ``stats`` are the feature statistics of the training payments (by default, of all given).
+    """
+    return FT.model_inputs(FT.feature_table(payments, stats))
+
+
+def fitted_table(payments: DataFrame, cutoff: str, inclusive: bool = False) -> tuple[DataFrame, FT.FeatureStats]:
+    """Model inputs of all payments, measured against those that a model trains on, and these statistics."""
+    stats = FT.fit_feature_stats(payments.where(_before(cutoff, inclusive)))
+    checkpoint_root(payments.sparkSession)
+    return model_table(payments, stats).checkpoint(), stats
+
+
+def _before(cutoff: str, inclusive: bool) -> Column:
+    return F.col(TS) <= C.ntz(cutoff) if inclusive else F.col(TS) < C.ntz(cutoff)
 
 
 def check_classes(inputs: DataFrame, split_col: str = "split") -> None:
@@ -70,12 +84,13 @@ def _model_key(data_dir: str, cutoff: str, params: MD.BoostParams, inclusive: bo
 
 
 def train_model(
-    table: DataFrame, data_dir: str, cutoff: str = CUTOFF, params: MD.BoostParams | None = None, inclusive: bool = False,
+    table: DataFrame, stats: FT.FeatureStats, data_dir: str, cutoff: str = CUTOFF, params: MD.BoostParams | None = None, inclusive: bool = False,
 ) -> MD.FraudModel:
     """Train on the table's payments before (or, ``inclusive``, at or before) the cutoff, and save the model."""
     params = params or MD.BoostParams()
-    key, t = _model_key(data_dir, cutoff, params, inclusive), C.ntz(cutoff)
-    model = MD.fit_model(table.where(F.col(TS) <= t if inclusive else F.col(TS) < t), params, name=f"gbt_{key}")
+    key = _model_key(data_dir, cutoff, params, inclusive)
+    model = MD.fit_model(table.where(_before(cutoff, inclusive)), params, name=f"gbt_{key}")
+    model.stats = stats
     model.save(f"{checkpoint_root(table.sparkSession)}/payrisk/models/{key}")
     return model
 
@@ -90,7 +105,7 @@ def trained_model(
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-    return train_model(model_table(load_payments(spark, data_dir)).checkpoint(), data_dir, cutoff, params, inclusive)
+    return train_model(*fitted_table(load_payments(spark, data_dir), cutoff, inclusive), data_dir, cutoff, params, inclusive)
 
 
 def holdout_model_run(
@@ -109,13 +124,10 @@ def holdout_model_run(
     payments as CSV and the top-20 feature importances.
     """
     params = params or MD.BoostParams()
-    table = model_table(load_payments(spark, data_dir))
-    t = C.ntz(cutoff)
-    table = table.withColumn("split", F.when(F.col(TS) < t, "train").otherwise("test"))
-    checkpoint_root(spark)
-    table = table.checkpoint()
+    table, stats = fitted_table(load_payments(spark, data_dir), cutoff)
+    table = table.withColumn("split", F.when(_before(cutoff, False), "train").otherwise("test"))
     check_classes(table)
-    model = train_model(table, data_dir, cutoff, params)
+    model = train_model(table, stats, data_dir, cutoff, params)
     scored = MD.score(model, table).persist()
     metrics = split_metrics(scored, threshold)
     out = output_dir or scratch_path(spark, "holdout")
@@ -145,13 +157,11 @@ def future_scoring_run(
     the prediction summary, the classification report and the monetary
     impact under ``output_dir``.
     """
-    checkpoint_root(spark)
-    table = model_table(load_payments(spark, data_dir)).checkpoint()
-    t = C.ntz(cutoff)
-    later = table.where(F.col(TS) > t)
+    table, stats = fitted_table(load_payments(spark, data_dir), cutoff, inclusive=True)
+    later = table.where(~_before(cutoff, True))
     if later.select("payment_id").limit(1).count() == 0:
         raise SplitError(f"no payment after {cutoff}")
-    model = train_model(table, data_dir, cutoff, inclusive=True)
+    model = train_model(table, stats, data_dir, cutoff, inclusive=True)
     scored = MD.score(model, later).withColumn("fraud_flag", F.col("label"))
     scored = SC.risk_levels(scored, threshold)
     out = output_dir or scratch_path(spark, "future")
@@ -189,7 +199,7 @@ def score_range(
 ) -> DataFrame:
     """Score payments that landed in ``[start, end)`` with ``model``; features use their full earlier history."""
     payments = load_payments(spark, data_dir)
-    table = model_table(payments)
+    table = model_table(payments, model.stats)
     rng = payments.where((F.col("received_at") >= C.ntz(start)) & (F.col("received_at") < C.ntz(end))).select("payment_id")
     todo = table.join(rng, "payment_id", "left_semi")
     scored = MD.score(model, todo)

@@ -55,3 +55,21 @@ def test_scheduled_scores_do_not_depend_on_range_boundaries(spark, data_root):
     one = {r["payment_id"]: r["fraud_probability"] for r in whole.collect()}
     two = {r["payment_id"]: r["fraud_probability"] for r in a.unionByName(b).collect()}
     assert one and one == two
+
+
+def test_feature_statistics_come_from_training_rows_and_are_saved(spark, data_root, scratch):
+    from payrisk.operators import features as FT
+    from payrisk.plans import models as model_jobs
+    from payrisk.sources.tables import load_payments
+
+    payments = load_payments(spark, f"{data_root}/sf0.001")
+    table, stats = model_jobs.fitted_table(payments, model_jobs.CUTOFF)
+    early = payments.where(F.col(FT.TS) < F.lit("2025-03-15").cast("timestamp_ntz"))
+    assert abs(stats.amount_mean - early.agg(F.avg("amount")).first()[0]) < 1e-6
+    model = MD.fit_model(table.where(F.col(FT.TS) < F.lit("2025-03-15").cast("timestamp_ntz")), MD.BoostParams(rounds=2, max_depth=2))
+    model.stats = stats
+    model.save(f"{scratch}/m")
+    assert MD.FraudModel.load(f"{scratch}/m").stats == stats
+    # the features of a payment do not depend on the later payments scored with it
+    part = model_jobs.model_table(early, stats)
+    assert part.exceptAll(table.select(part.columns)).count() == 0
