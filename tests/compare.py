@@ -9,7 +9,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("payments", "payment_scores", "payment_feed", "merchants", "alert_settings")
+TABLES = ("payments", "payment_scores", "payment_feed", "checkout_events", "merchants", "alert_settings")
 
 
 def duckdb_views(data_dir: str) -> duckdb.DuckDBPyConnection:
