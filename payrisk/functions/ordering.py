@@ -89,7 +89,7 @@ def ordered_prefix(
     """
     first, asc = order[0]
     bval = F.col(first).cast("double") if asc else -F.col(first).cast("double")
-    d = _bucketize(df, bval, buckets, "_pb") if slices is None else df.withColumn("_pb", slices)
+    d = _bucketize(df, bval, buckets, "_pb") if slices is None else df.withColumn("_pb", slices.cast("double"))
     sort_cols = [F.col(c).asc_nulls_first() if a else F.col(c).desc_nulls_last() for c, a in order]
     w_in = Window.partitionBy(*group, "_pb").orderBy(*sort_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     names = list(sums)
