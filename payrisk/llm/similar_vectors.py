@@ -19,11 +19,17 @@ from payrisk.functions.components import connected_components
 from payrisk.llm.vectors import cosines, k_means, nearest, sample_matrix, to_matrix, unit, usable
 
 
+#: Vectors of one list that meet in one task, as members and as visitors.
+_BLOCK_ROWS = 50_000
+
+
 class Quantizer:
     """Coarse centres, and code books for the subspaces of what is left after them."""
 
     def __init__(self, sample: np.ndarray, lists: int, subspaces: int = 8, codes: int = 256):
         self.centres = k_means(sample, lists)
+        squares = (self.centres**2).sum(1)
+        self.gaps = np.sqrt(np.maximum(squares[:, None] - 2 * self.centres @ self.centres.T + squares, 1e-12))
         left = sample - self.centres[nearest(sample, self.centres)]
         self.edges = np.linspace(0, sample.shape[1], min(subspaces, sample.shape[1]) + 1).astype(int)
         self.books = [k_means(left[:, a:b], codes) for a, b in zip(self.edges[:-1], self.edges[1:], strict=True)]
@@ -47,9 +53,11 @@ class Quantizer:
     def reached(self, x: np.ndarray, reach: float) -> np.ndarray:
         """Lists whose border is within `reach` of each row, its own list included."""
         away = ((x**2).sum(1)[:, None] - 2 * x @ self.centres.T) + (self.centres**2).sum(1)
-        own = away.argmin(1)
-        apart = np.sqrt(np.maximum(((self.centres[own][:, None] - self.centres[None]) ** 2).sum(2), 1e-12))
-        return (away - away.min(1, keepdims=True)) / (2 * apart) <= reach
+        return (away - away.min(1, keepdims=True)) / (2 * self.gaps[away.argmin(1)]) <= reach
+
+    def visitors(self, sample: np.ndarray, reach: float) -> np.ndarray:
+        """Share of all rows that each list is visited by, estimated from a sample."""
+        return sum(self.reached(sample[i : i + 2048], reach).sum(0) for i in range(0, len(sample), 2048)) / len(sample)
 
 
 def join_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -62,12 +70,13 @@ def join_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return labels
 
 
-def similar_vectors(vectors: DataFrame, least: float = 0.95, sample: int = 20_000, deviations: float = 4.0, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
+def similar_vectors(vectors: DataFrame, least: float = 0.95, sample: int = 20_000, deviations: float = 4.0, key: str = "vec_id", vector: str = "embedding", block_rows: int = _BLOCK_ROWS) -> DataFrame:
     """Links of cosine `least` or more between all vectors, and the groups that they form.
 
     The quantizer is learned from about `sample` vectors; every row is coded. A vector visits all
     lists whose border is nearer than `deviations` standard deviations of a link's longest
-    difference along one direction. No pair below `least` is linked.
+    difference along one direction. No pair below `least` is linked. A list with more than about
+    `block_rows` visitors is cut into blocks, and each pair of blocks meets in a task of its own.
 
     Returns one row per input row: the key, n_links (other rows linked directly), component_id (the
     smallest id reachable) and kept (it is its own component_id). Rows with the same vector are
@@ -82,7 +91,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95, sample: int = 20_00
     quantizer = Quantizer(chosen, int(np.clip(np.sqrt(count) / 2, 1, 2048))) if len(chosen) else None
     radius = float(np.sqrt(2 - 2 * least))
     reach = radius * min(1.0, deviations / np.sqrt(dim))
-    blocks = -(-count // 200_000) or 1  # of the visitors of a list
+    blocks = np.ceil(quantizer.visitors(chosen, reach) * count / block_rows).clip(1).astype(int) if quantizer else None
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,10 +102,14 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95, sample: int = 20_00
                 own, reached = nearest(scaled, quantizer.centres), quantizer.reached(scaled, reach)
                 out = []
                 for number in np.flatnonzero(reached.any(0)):
-                    for block in range(blocks):
-                        for member, here in ((True, own == number), (False, reached[:, number] & (nodes[part] % blocks == block))):
+                    n = int(blocks[number])
+                    for member, inside in ((True, own == number), (False, reached[:, number])):
+                        for block in range(n):
+                            here = inside & (nodes[part] % n == block)
                             if here.any():
-                                out.append((int(number), block, member, nodes[part][here].tobytes(), copies[part][here].tobytes(), x[part][here].tobytes()))
+                                packed = nodes[part][here].tobytes(), copies[part][here].tobytes(), x[part][here].tobytes()
+                                # A block of members meets every block of visitors, and the other way round.
+                                out += [(int(number), i * n + block if member else block * n + i, member, *packed) for i in range(n)]
                 kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)], names=["list", "block", "member", "nodes", "copies", "vectors"])
 

@@ -27,13 +27,14 @@ def _cosines(x):
     return x @ x.T
 
 
-def test_links_equal_brute_force(vectors):
+@pytest.mark.parametrize("block_rows", [50_000, 20])
+def test_links_equal_brute_force(vectors, block_rows):
     x, table = vectors
     close = _cosines(x) >= 0.95
     group = np.arange(len(x))
     for _ in range(10):
         group = np.where(close, group[None], len(x)).min(1)
-    found = {r.vec_id: r for r in similar_vectors(table).collect()}
+    found = {r.vec_id: r for r in similar_vectors(table, block_rows=block_rows).collect()}
     assert len(found) == 605
     for i in range(len(x)):
         assert (found[i].n_links, found[i].component_id, found[i].kept) == (close[i].sum() - 1, group[i], group[i] == i)
