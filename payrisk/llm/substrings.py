@@ -6,7 +6,9 @@ where many suffixes share it. Inside a group, the nodes of the suffix tree at a
 words are the repeats: suffixes below one node start with the same words, and all but the first
 of them are repetitions. Overlapping repetitions join to the maximal repeated stretches.
 
-Suffixes travel as 64-bit hashes of their first `size` words, not as text.
+Suffixes travel as 64-bit hashes of their first `size` words, not as text. Where even `size` words
+are too common for one group, as in a text with very many copies, the first place of such a run is
+found beforehand by partial minima, and its repetitions are told apart where they are read.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from payrisk.llm.textbytes import WordWindows, pack_halves, row_chunks, text_bytes, unpack_halves, word_hashes, word_spans
+from payrisk.llm.textbytes import WordWindows, find_sorted, pack_halves, row_chunks, text_bytes, unpack_halves, word_hashes, word_spans
 
 #: Bytes of text whose suffixes, or whose texts, meet in one task's memory.
 _GROUP_BYTES = 12 << 20
@@ -38,9 +40,10 @@ def _suffixes(column: pa.Array, size: int) -> Iterator[tuple[int, WordWindows, n
 
 
 def _prefix_plan(docs: DataFrame, rows: int, groups: int, size: int) -> list[np.ndarray]:
-    """Prefixes shared by too many suffixes for one group, by length, from a sample of suffixes.
+    """Prefixes shared by too many suffixes for one group, by length up to `size`, from a sample.
 
-    The sample (`64 * groups` suffixes are aimed at) only moves group borders, never results.
+    The sample (`64 * groups` suffixes are aimed at) only moves group borders, never results. Each
+    length has fewer than `2 * groups` such prefixes.
     """
     share = min(1.0, 4.0 * groups / max(rows, 1))
 
@@ -57,7 +60,7 @@ def _prefix_plan(docs: DataFrame, rows: int, groups: int, size: int) -> list[np.
     found = [np.frombuffer(r[0], np.uint64).reshape(-1, size) for r in sample.mapInArrow(run, "paths binary").collect()]
     paths, plan = np.concatenate(found) if found else np.zeros((0, size), np.uint64), []
     limit = max(4, len(paths) / (2 * groups))
-    for depth in range(size - 1):
+    for depth in range(size):
         prefix, counts = np.unique(paths[:, depth], return_counts=True)
         plan.append(prefix[counts > limit])
         paths = paths[np.isin(paths[:, depth], plan[-1])]
@@ -66,6 +69,27 @@ def _prefix_plan(docs: DataFrame, rows: int, groups: int, size: int) -> list[np.
     return plan
 
 
+def _first_places(docs: DataFrame, common: np.ndarray, size: int) -> np.ndarray:
+    """Id, row key and word of the first place of each run of `size` words in a sorted array of hashes."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, keys = batch.column("id").to_numpy(), batch.column("row_key").to_numpy()
+            for a, windows, at, row, first in _suffixes(batch.column("text"), size):
+                held, place = find_sorted(windows.hashes(at, size), common)
+                word, own_ids, own_keys = (at - first[row])[held], ids[a + row[held]], keys[a + row[held]]
+                order = np.lexsort((word, own_keys, own_ids, place))
+                found, start = np.unique(place[order], return_index=True)
+                top = order[start]
+                yield pa.RecordBatch.from_arrays([pa.array(v) for v in (found, own_ids[top], own_keys[top], word[top])], names=["place", "id", "row_key", "word"])
+
+    places = docs.mapInArrow(run, "place long, id long, row_key long, word long")
+    out = np.zeros((len(common), 3), np.int64)
+    for place, first in places.groupBy("place").agg(F.min(F.struct("id", "row_key", "word"))).collect():
+        out[place] = first
+    return out
+
+
 def _prefix_groups(windows: WordWindows, at: np.ndarray, plan: list[np.ndarray], groups: int) -> np.ndarray:
     """The group of each suffix: its shortest prefix that is not in the plan decides."""
     prefix, open_ = windows.hashes(at, 1), np.arange(len(at))
@@ -81,6 +105,8 @@ def _prefix_groups(windows: WordWindows, at: np.ndarray, plan: list[np.ndarray],
 def _repeats(table: pa.Table, buckets: int) -> pa.Table:
     """Suffixes of one group that are not the first below their node, by the bucket of their row."""
     read = lambda name, kind: np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in table.column(name)])
+    if table.column("group")[0].as_py() < 0:  # repetitions of common runs, by bucket already
+        return pa.table({"bucket": -1 - table.column("group").to_numpy(), "row_keys": table.column("row_keys"), "words": table.column("words")})
     hashes, ids, keys, counts = (read(*x) for x in (("hashes", np.uint64), ("ids", np.int64), ("row_keys", np.int64), ("counts", np.uint32)))
     words = np.concatenate([unpack_halves(v.as_buffer()) for v in table.column("words")])
     order = np.lexsort((keys, ids))
@@ -117,7 +143,7 @@ def _cut(text: bytes, starts: np.ndarray, size: int) -> tuple[bytes, int, int]:
     return data[keep].tobytes(), len(ends), int(gone.sum())
 
 
-def remove_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, size: int = 20, group_bytes: int = _GROUP_BYTES) -> DataFrame:
     """Remove every word that a repeated run of `size` words covers, but for the run's first place.
 
     First is the place with the smallest doc_id (null before all), then the earliest start; all
@@ -130,23 +156,36 @@ def remove_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
     kinds = StructType([StructField(f.name, StringType() if f.name == "text" else f.dataType) for f in docs.schema])
     keyed = docs.withColumn("text", F.col("text").cast("string")).withColumn("row_key", F.xxhash64("doc_id", "text"))
     rows, total = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    groups = max(1, round(total / _GROUP_BYTES))
+    groups = max(1, round(total / group_bytes))
     order = keyed.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"), "row_key", "text")
     plan = _prefix_plan(order, rows, groups, size)
+    common = plan.pop() if len(plan) == size else np.zeros(0, np.uint64)
+    earliest = _first_places(order, common, size) if len(common) else None
+    names = ["group", "hashes", "ids", "row_keys", "counts", "words"]
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, keys = batch.column("id").to_numpy(), batch.column("row_key").to_numpy()
             for a, windows, at, row, first in _suffixes(batch.column("text"), size):
-                group = _prefix_groups(windows, at, plan, groups)
                 hashes, word = windows.hashes(at, size), (at - first[row]).astype(np.uint32)
+                if len(common):
+                    held, place = find_sorted(hashes, common)
+                    own_keys, own_word = keys[a + row[held]], word[held]
+                    again = (np.column_stack([ids[a + row[held]], own_keys, own_word]) != earliest[place]).any(1)
+                    own_keys, own_word = own_keys[again], own_word[again]
+                    bucket = own_keys % groups
+                    for b in np.unique(bucket):
+                        here = bucket == b
+                        yield pa.RecordBatch.from_arrays([pa.array([-1 - b]), *(pa.array([v], pa.binary()) for v in (b"", b"", own_keys[here].tobytes(), b"", own_word[here].tobytes()))], names=names)
+                    at, row, hashes, word = at[~held], row[~held], hashes[~held], word[~held]
+                group = _prefix_groups(windows, at, plan, groups)
                 order = np.argsort(group, kind="stable")
                 found, starts = np.unique(group[order], return_index=True)
                 out = []
                 for part in np.split(order, starts[1:]) if len(found) else []:
                     held, count = np.unique(row[part], return_counts=True)
                     out.append((hashes[part].tobytes(), ids[a + held].tobytes(), keys[a + held].tobytes(), count.astype(np.uint32).tobytes(), pack_halves(word[part])))
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), *(pa.array([x[i] for x in out], pa.binary()) for i in range(5))], names=["group", "hashes", "ids", "row_keys", "counts", "words"])
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), *(pa.array([x[i] for x in out], pa.binary()) for i in range(5))], names=names)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

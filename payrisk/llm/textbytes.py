@@ -114,6 +114,15 @@ class WordWindows:
         return mix((self._total[starts + size] - self._total[starts]) * self._back[starts])
 
 
+def find_sorted(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which values are in a sorted array, and the places there of those that are."""
+    if not len(among):
+        return np.zeros(len(values), bool), np.zeros(0, np.int64)
+    at = np.minimum(np.searchsorted(among, values), len(among) - 1)
+    held = among[at] == values
+    return held, at[held]
+
+
 def pack_halves(values: np.ndarray) -> bytes:
     """32-bit values as all low halves and then all high ones, which compress well."""
     return values.astype("<u4").view("<u2").reshape(-1, 2).T.tobytes()
