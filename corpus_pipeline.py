@@ -8,7 +8,7 @@ lost executor costs one stage's tasks and not the run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.llm.jobs import vocabulary_path
@@ -26,12 +26,16 @@ def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of like SimHash fingerprints."""
-    groups = near_duplicates(docs, shingle=4, distance=4)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")))
-    copy = Window.partitionBy("kept_id").orderBy(F.xxhash64("text"))  # rows that repeat an id
-    return kept.withColumn("copy", F.row_number().over(copy)).where("copy = 1").select(docs.columns)
+    """One document of each group of like SimHash fingerprints: the one with the smallest id.
+
+    Documents without an id come after all others; equal ids are told apart by a hash of the row.
+    """
+    others = [c for c in docs.columns if c != "text"]
+    docs = docs.withColumn("row_key", F.xxhash64("text", F.isnull("text"), *others, F.isnull("doc_id")))
+    name = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key").alias("doc_id")
+    groups = near_duplicates(docs.select(name, "text"), shingle=4, distance=4)
+    first = groups.select(F.col("component_id.row_key").alias("row_key")).distinct()
+    return docs.dropDuplicates(["row_key"]).join(first, "row_key", "left_semi").drop("row_key")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
