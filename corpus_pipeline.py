@@ -20,8 +20,14 @@ from payrisk.session import scratch_path
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose text has a language; null texts and texts without letters go."""
-    found = identify_languages(docs, learn_languages(docs))
+    """Documents whose text has a language; null texts and texts without letters go.
+
+    Without any labelled text no language is known, and every text with a letter stays.
+    """
+    languages = learn_languages(docs)
+    if not languages.names:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
+    found = identify_languages(docs, languages)
     return found.where("lang_pred <> 'und'").select(docs.columns)
 
 

@@ -1,6 +1,6 @@
 """Language identification with language-bitmask n-gram filters.
 
-One table of bit masks holds a Bloom filter for each language, sliced by bit: an n-gram's
+A table of bit masks holds a Bloom filter for each language, sliced by bit: an n-gram's
 masks, combined by AND, are all languages that contain it. The n-grams of a text are counted
 per language, the share of false hits that each filter gives is taken off, and the language
 with the largest share is the prediction.
@@ -40,15 +40,16 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class LanguageFilter:
-    """Bit-sliced Bloom filters of up to 64 languages."""
+    """Bit-sliced Bloom filters: one table of mask words for every 64 languages."""
 
     def __init__(self, profiles: dict[str, np.ndarray], bits: int = 18, probes: int = 2):
         self.names, self.bits, self.probes = sorted(profiles), bits, probes
-        self.masks = np.zeros(1 << bits, np.uint8 if len(self.names) <= 8 else np.uint64)
+        word = np.uint8 if len(self.names) <= 8 else np.uint64
+        self.masks = np.zeros((-(-len(self.names) // 64), 1 << bits), word)
         for i, name in enumerate(self.names):
             for slots in self._slots(profiles[name]):
-                self.masks[slots] |= self.masks.dtype.type(1 << i)
-        fill = np.array([(self.masks >> self.masks.dtype.type(i) & self.masks.dtype.type(1)).mean() for i in range(len(self.names))])
+                self.masks[i // 64, slots] |= word(1 << i % 64)
+        fill = np.array([(self.masks[i // 64] >> word(i % 64) & word(1)).mean() for i in range(len(self.names))])
         self.false_hits = fill**probes
 
     def _slots(self, codes: np.ndarray) -> Iterator[np.ndarray]:
@@ -58,14 +59,15 @@ class LanguageFilter:
     def shares(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Share of each row's n-grams that each language contains, corrected for false hits."""
         codes, edges = _grams(data, offsets)
-        held = None
-        for slots in self._slots(codes):
-            held = self.masks[slots] if held is None else held & self.masks[slots]
         sizes = np.maximum(np.diff(edges), 1)
         out = np.zeros((len(sizes), len(self.names)))
-        for i, wrong in enumerate(self.false_hits):
-            hits = np.append(0, np.cumsum(held >> held.dtype.type(i) & held.dtype.type(1), dtype=np.int64))
-            out[:, i] = np.maximum((np.diff(hits[edges]) / sizes - wrong) / max(1 - wrong, 1e-9), 0)
+        for first, masks in zip(range(0, len(self.names), 64), self.masks, strict=True):
+            held = None
+            for slots in self._slots(codes):
+                held = masks[slots] if held is None else held & masks[slots]
+            for i, wrong in enumerate(self.false_hits[first : first + 64]):
+                hits = np.append(0, np.cumsum(held >> held.dtype.type(i) & held.dtype.type(1), dtype=np.int64))
+                out[:, first + i] = np.maximum((np.diff(hits[edges]) / sizes - wrong) / max(1 - wrong, 1e-9), 0)
         return out
 
 
@@ -78,8 +80,6 @@ def learn_languages(labelled: DataFrame, per_language: int = 4000, profile: int
     """
     labelled = labelled.where("text is not null and lang is not null").select("lang", F.col("text").cast("string").alias("text"))
     sizes = {r[0]: r[1] for r in labelled.groupBy("lang").count().collect()}
-    if len(sizes) > 64:
-        raise ValueError("a bit mask holds 64 languages at most")
     if not sizes:
         return LanguageFilter({})
     share = F.create_map(*(F.lit(x) for name, n in sizes.items() for x in (name, int(min(1.0, per_language / n) * (1 << 20)))))

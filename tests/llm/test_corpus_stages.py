@@ -22,3 +22,9 @@ def test_each_group_of_near_duplicates_keeps_one_document(spark):
     wanted = [*rows[:22], (8, _text(200)), (None, _text(300))]
     order = lambda pairs: sorted(pairs, key=lambda r: r[1])
     assert order((r.doc_id, r.text) for r in kept.collect()) == order(wanted)
+
+
+def test_texts_stay_when_no_document_has_a_label(spark):
+    texts = [_text(1), "Ж", "12 !?", "", None]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_languages(spark, docs, "").collect()} == {0, 1}
