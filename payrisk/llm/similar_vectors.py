@@ -1,8 +1,9 @@
 """Near-duplicate vectors by product quantisation.
 
 A coarse set of centres splits the vectors into inverted lists; what is left of each vector after
-its centre is coded per subspace. A vector is compared with the codes of every list that a link
-may reach, by adding table look-ups. Codes within the allowed distance plus their own error are
+its centre is coded per subspace. A vector is compared with the codes of every list whose border
+is within half a link's longest difference, by adding table look-ups: where a border parts two
+linked vectors, one of them is that near to it. Codes within the allowed distance plus their own error are
 ranked by exact cosine, so the codes never lose a link.
 """
 
@@ -70,12 +71,11 @@ def join_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return labels
 
 
-def similar_vectors(vectors: DataFrame, least: float = 0.95, sample: int = 20_000, deviations: float = 4.0, key: str = "vec_id", vector: str = "embedding", block_rows: int = _BLOCK_ROWS) -> DataFrame:
+def similar_vectors(vectors: DataFrame, least: float = 0.95, sample: int = 20_000, key: str = "vec_id", vector: str = "embedding", block_rows: int = _BLOCK_ROWS) -> DataFrame:
     """Links of cosine `least` or more between all vectors, and the groups that they form.
 
-    The quantizer is learned from about `sample` vectors; every row is coded. A vector visits all
-    lists whose border is nearer than `deviations` standard deviations of a link's longest
-    difference along one direction. No pair below `least` is linked. A list with more than about
+    The quantizer is learned from about `sample` vectors; every row is coded. Every pair of
+    cosine `least` or more is linked, and no other. A list with more than about
     `block_rows` visitors is cut into blocks, and each pair of blocks meets in a task of its own.
 
     Returns one row per input row: the key, n_links (other rows linked directly), component_id (the
@@ -90,7 +90,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95, sample: int = 20_00
     chosen = sample_matrix(distinct, count, sample, dim)
     quantizer = Quantizer(chosen, int(np.clip(np.sqrt(count) / 2, 1, 2048))) if len(chosen) else None
     radius = float(np.sqrt(2 - 2 * least))
-    reach = radius * min(1.0, deviations / np.sqrt(dim))
+    reach = radius / 2 + 1e-6  # rounding must not hide a link from both ends
     blocks = np.ceil(quantizer.visitors(chosen, reach) * count / block_rows).clip(1).astype(int) if quantizer else None
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,6 +100,8 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95, sample: int = 20_00
             for i in range(0, len(x), 2048):
                 part, scaled = slice(i, i + 2048), unit(x[i : i + 2048])
                 own, reached = nearest(scaled, quantizer.centres), quantizer.reached(scaled, reach)
+                reached[np.arange(len(own)), own] = True
+                visits, homes = np.packbits(reached, axis=1), own.astype(np.int64)
                 out = []
                 for number in np.flatnonzero(reached.any(0)):
                     n = int(blocks[number])
@@ -107,19 +109,22 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95, sample: int = 20_00
                         for block in range(n):
                             here = inside & (nodes[part] % n == block)
                             if here.any():
-                                packed = nodes[part][here].tobytes(), copies[part][here].tobytes(), x[part][here].tobytes()
+                                packed = nodes[part][here].tobytes(), copies[part][here].tobytes(), x[part][here].tobytes(), (visits if member else homes)[here].tobytes()
                                 # A block of members meets every block of visitors, and the other way round.
                                 out += [(int(number), i * n + block if member else block * n + i, member, *packed) for i in range(n)]
-                kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)], names=["list", "block", "member", "nodes", "copies", "vectors"])
+                kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary(), pa.binary(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)], names=["list", "block", "member", "nodes", "copies", "vectors", "lists"])
 
     def link(table: pa.Table) -> pa.Table:
         flags = table.column("member").to_pylist()
         read = lambda member, name, kind: np.concatenate([np.zeros(0, kind), *(np.frombuffer(v.as_buffer(), kind) for v, m in zip(table.column(name), flags, strict=True) if m == member)])
-        nodes, visitors, copies = read(True, "nodes", np.int64), read(False, "nodes", np.int64), read(True, "copies", np.int64)
+        nodes, visitors = read(True, "nodes", np.int64), read(False, "nodes", np.int64)
+        copies, visiting = read(True, "copies", np.int64), read(False, "copies", np.int64)
+        # The lists that each member visits, as bits, and each visitor's own list.
+        visits, homes = read(True, "lists", np.uint8).reshape(len(nodes), -1) if len(nodes) else None, read(False, "lists", np.int64)
         x, q = read(True, "vectors", np.float64).reshape(-1, dim), read(False, "vectors", np.float64).reshape(-1, dim)
         every, place = np.unique(np.append(nodes, visitors), return_inverse=True)
-        labels, links = np.arange(len(every)), np.zeros(len(visitors), np.int64)
+        labels, links = np.arange(len(every)), np.zeros(len(every), np.int64)
         if len(nodes) and len(visitors):
             centre = quantizer.centres[table.column("list")[0].as_py()]
             codes, lost = quantizer.encode(unit(x) - centre)
@@ -131,13 +136,17 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95, sample: int = 20_00
                 for j in range(0, len(row), 1 << 17):
                     a, b = row[j : j + (1 << 17)], column[j : j + (1 << 17)]
                     close = cosines(q[a], x[b]) >= least
-                    links += np.bincount(a[close], copies[b[close]], len(q)).astype(np.int64)
-                    labels = join_labels(labels, place[len(nodes) + a[close]], place[b[close]])
+                    a, b = a[close], b[close]
+                    links += np.bincount(place[len(nodes) + a], copies[b], len(every)).astype(np.int64)
+                    # A member that visits the visitor's list counts the link there.
+                    away = (visits[b, homes[a] // 8] >> (7 - homes[a] % 8) & 1) == 0
+                    links += np.bincount(place[b[away]], visiting[a[away]], len(every)).astype(np.int64)
+                    labels = join_labels(labels, place[len(nodes) + a], place[b])
         joined = np.flatnonzero(labels != np.arange(len(every)))
         some = np.flatnonzero(links)
-        return pa.table({"a": np.append(visitors[some], every[joined]), "b": np.append(visitors[some], every[labels[joined]]), "links": np.append(links[some], np.zeros(len(joined), np.int64))})
+        return pa.table({"a": np.append(every[some], every[joined]), "b": np.append(every[some], every[labels[joined]]), "links": np.append(links[some], np.zeros(len(joined), np.int64))})
 
-    found = distinct.select("node", "copies", "vector").mapInArrow(send, "list long, block long, member boolean, nodes binary, copies binary, vectors binary")
+    found = distinct.select("node", "copies", "vector").mapInArrow(send, "list long, block long, member boolean, nodes binary, copies binary, vectors binary, lists binary")
     found = found.groupBy("list", "block").applyInArrow(link, "a long, b long, links long").checkpoint()
     groups = connected_components(found.select("a", "b"))
     counted = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))

@@ -42,6 +42,15 @@ def test_links_equal_brute_force(vectors, block_rows):
     assert similar_vectors(table.limit(0)).count() == 0
 
 
+def test_links_are_whole_where_vectors_lie_in_few_directions(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(3000, 6)) @ rng.normal(size=(6, 256))
+    close = _cosines(x) >= 0.95
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in similar_vectors(table).collect()}
+    assert [found[i] for i in range(len(x))] == (close.sum(1) - 1).tolist()
+
+
 def test_neighbours_reach_the_recall_asked_for(vectors):
     x, table = vectors
     cosine = _cosines(x)
