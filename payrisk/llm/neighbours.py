@@ -77,6 +77,30 @@ def learn_router(x: np.ndarray, parts: int, k: int, recall: float) -> tuple[Rout
     return router, int(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))]) + 1
 
 
+def closest_rows(asked: np.ndarray, q: np.ndarray, ids: np.ndarray, x: np.ndarray, k: int, pairs: int = 1 << 17) -> list[np.ndarray]:
+    """Query id, row id and cosine of the k rows closest to each query, ties to the smaller id.
+
+    However many rows tie at the k-th place, about `pairs` vector pairs are held at once.
+    """
+    found, scaled = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))], unit(x) if len(x) else x
+    step = int(np.clip((1 << 24) // max(len(ids), 1), 1, 256))
+    for i in range(0, len(asked) if len(ids) else 0, step):
+        near = unit(q[i : i + step]) @ scaled.T
+        near[asked[i : i + step, None] == ids[None]] = -np.inf
+        least = np.maximum(np.partition(near, max(len(ids) - k, 0), 1)[:, max(len(ids) - k, 0)], -2) - 1e-12
+        close = near >= least[:, None]
+        share = np.cumsum(np.count_nonzero(close, 1)) // pairs
+        for own in np.split(np.arange(len(close)), np.flatnonzero(np.diff(share)) + 1):
+            row, column = np.nonzero(close[own])
+            row += i + own[0]
+            score = np.concatenate([np.zeros(0), *(cosines(q[row[j : j + pairs]], x[column[j : j + pairs]]) for j in range(0, len(row), pairs))])
+            order = np.lexsort((ids[column], -score, row))
+            row, column, score = row[order], column[order], score[order]
+            top = np.arange(len(row)) - np.searchsorted(row, row) < k
+            found.append((asked[row[top]], ids[column[top]], score[top]))
+    return [np.concatenate(c) for c in zip(*found, strict=True)]
+
+
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, parts: int = 16, recall: float = 0.97, sample: int = 8000, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The k nearest rows by cosine of each row that `queries` selects, its own row left out.
 
@@ -116,18 +140,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, parts: i
         read = lambda query, name, kind: np.concatenate([np.zeros(0, kind), *(np.frombuffer(v.as_buffer(), kind) for v, q in zip(table.column(name), table.column("is_query").to_pylist(), strict=True) if q == query)])
         ids, asked = read(False, "ids", np.int64), read(True, "ids", np.int64)
         x, q = read(False, "vectors", np.float64).reshape(-1, dim), read(True, "vectors", np.float64).reshape(-1, dim)
-        found, scaled = [], unit(x) if len(x) else x
-        for i in range(0, len(asked) if len(ids) else 0, 256):
-            near = unit(q[i : i + 256]) @ scaled.T
-            near[asked[i : i + 256, None] == ids[None]] = -np.inf
-            least = np.maximum(np.partition(near, max(len(ids) - k, 0), 1)[:, max(len(ids) - k, 0)], -2) - 1e-12
-            row, column = np.nonzero(near >= least[:, None])
-            score = cosines(q[i + row], x[column])
-            order = np.lexsort((ids[column], -score, row))
-            row, column, score = row[order], column[order], score[order]
-            top = np.arange(len(row)) - np.searchsorted(row, row) < k
-            found.append((asked[i + row[top]], ids[column[top]], score[top]))
-        columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+        columns = closest_rows(asked, q, ids, x, k)
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
 
     sent = rows.mapInArrow(place, "part long, rows long, queries long, is_query boolean, ids binary, vectors binary")

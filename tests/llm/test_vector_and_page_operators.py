@@ -2,13 +2,14 @@
 
 import base64
 import hashlib
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from payrisk.llm.archives import read_archives, write_archives
-from payrisk.llm.neighbours import nearest_neighbours
+from payrisk.llm.neighbours import closest_rows, nearest_neighbours
 from payrisk.llm.similar_vectors import similar_vectors
 
 
@@ -69,6 +70,18 @@ def test_neighbours_reach_the_recall_asked_for(vectors):
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_many_equal_vectors_are_ranked_in_little_memory():
+    ids, x = np.arange(8000)[::-1].copy(), np.ones((8000, 32))
+    tracemalloc.start()
+    asked, found, score = closest_rows(ids[-256:], x[-256:], ids, x, 3, pairs=1 << 14)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6  # all tied pairs at once would take over 500 MB for each matrix
+    for i in range(256):
+        assert found[asked == i].tolist() == [j for j in range(4) if j != i][:3]
+    assert score == pytest.approx(1)
+
+
 def test_archives_return_every_page(spark, tmp_path):
     pages = [(i, f"http://made.up/{i}\r\nX: y", f"<p>{i % 7 if i < 30 else i}</p>" * (i + 1 if i >= 30 else 1), 1) for i in range(80)]
     pages += [(100, None, None, 1), (101, "http://made.up/ü", "", 1), (None, "http://made.up/none", "<p>3</p>", 1)]
