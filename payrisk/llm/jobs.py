@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from payrisk.llm.archives import read_archives, write_archives
 from payrisk.llm.bpe import encode_texts
+from payrisk.llm.filter_audit import audit_filters
 from payrisk.llm.languages import identify_languages, learn_languages
 from payrisk.llm.licenses import scan_licenses
 from payrisk.llm.mixing import score_texts
 from payrisk.llm.neighbours import nearest_neighbours
 from payrisk.llm.packing import pack_documents
+from payrisk.llm.quality import learn_quality, score_quality
 from payrisk.llm.similar_vectors import similar_vectors
 from payrisk.llm.simhash import near_duplicates
 from payrisk.llm.substrings import remove_repeats
@@ -109,3 +111,31 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         labels(F.col("matches")).alias("labels"),
         (F.col("covered") / F.greatest("n_words", F.lit(1))).alias("score"),
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned without the held-out fifth of the labels."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = score_quality(docs, learn_quality(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each language's documents, in every order.
+
+    A: under 100 words; B: under 80 % of the words distinct; C: over 10 % capital letters;
+    D: a sign such as # or | in it; E: a copy of an earlier document.
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, data_dir, "documents").withColumn("words", F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)))
+    docs = docs.withColumns({"n_words": F.size("words"), "n_distinct": F.size(F.array_distinct("words"))})
+    filters = {
+        "A": F.col("n_words") < 100,
+        "B": 100 * F.col("n_distinct") < 80 * F.col("n_words"),
+        "C": 100 * F.length(F.regexp_replace(text, "[^A-Z]+", "")) > 10 * F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+        "E": None,
+    }
+    return audit_filters(docs, filters, _table(spark, data_dir, "labels"))
