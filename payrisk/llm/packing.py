@@ -10,6 +10,7 @@ remain are filled by cutting the pieces of the last, emptiest sequences, so noth
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -20,10 +21,12 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrisk.llm.bpe import PIECES, byte_letters
+from payrisk.llm.bpe import PIECES, BytePairCoder, byte_letters
 
 #: Rows of the running-total tables that one window task reads.
 _BLOCK = 4096
+#: White space of this many characters is too long for the encoder's pattern search.
+_LONG_SPACE = 100_000
 
 
 @lru_cache(maxsize=2)
@@ -34,8 +37,12 @@ def _encoding(text: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("documents", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
 
 
-def _ids(encoding: tiktoken.Encoding, text: str | None, end_id: int) -> np.ndarray:
-    return np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+def _ids(encoding: tiktoken.Encoding, spec: str, text: str | None, end_id: int) -> np.ndarray:
+    if text and len(text) > _LONG_SPACE and re.search(rf"(?<!\s)\s{{{_LONG_SPACE}}}", text):
+        ids = BytePairCoder.parse(spec).encode([text])[0]
+    else:
+        ids = encoding.encode_to_numpy(text or "", allowed_special="all")
+    return np.append(ids, end_id).astype("<u4")
 
 
 def _best_pattern(values: np.ndarray, sizes: np.ndarray, capacity: int) -> np.ndarray:
@@ -101,7 +108,7 @@ def _tokenized(docs: DataFrame, spec: str, capacity: int, end_id: int) -> DataFr
         for batch in batches:
             sizes, full, tails = [], [], []
             for text in batch.column("text"):
-                ids = _ids(encoding, text.as_py(), end_id)
+                ids = _ids(encoding, spec, text.as_py(), end_id)
                 edge = len(ids) // capacity * capacity
                 sizes.append(len(ids))
                 full.append([zlib.crc32(ids[i : i + capacity]) for i in range(0, edge, capacity)])
@@ -121,7 +128,7 @@ def _slices(pieces: DataFrame, docs: DataFrame, spec: str, end_id: int) -> DataF
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
-                ids = _ids(encoding, row["text"], end_id)
+                ids = _ids(encoding, spec, row["text"], end_id)
                 rows += [(row["row_key"], c["start"], c["length"], zlib.crc32(ids[c["start"] : c["start"] + c["length"]])) for c in row["cuts"]]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)] if rows else [pa.array([], pa.int64())] * 4, names=["row_key", "start", "length", "ids_crc32"])
 

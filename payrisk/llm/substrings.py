@@ -153,8 +153,9 @@ def remove_repeats(docs: DataFrame, size: int = 20, group_bytes: int = _GROUP_BY
     as they are; exact copies of a whole row count as one row; an empty table gives no rows.
     """
     docs = docs.drop("n_words", "n_removed")
-    kinds = StructType([StructField(f.name, StringType() if f.name == "text" else f.dataType) for f in docs.schema])
-    keyed = docs.withColumn("text", F.col("text").cast("string")).withColumn("row_key", F.xxhash64("doc_id", "text"))
+    # The other columns travel as one, so that their names can't clash with those used here.
+    row = F.struct(*(c for c in docs.columns if c != "text")).alias("row")
+    keyed = docs.select(row, "doc_id", F.col("text").cast("string").alias("text")).withColumn("row_key", F.xxhash64("doc_id", "text"))
     rows, total = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     groups = max(1, round(total / group_bytes))
     order = keyed.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"), "row_key", "text")
@@ -207,12 +208,14 @@ def remove_repeats(docs: DataFrame, size: int = 20, group_bytes: int = _GROUP_BY
                 results.append((None, 0, 0))
         text, n_words, n_removed = (pa.array([r[i] for r in results], kind) for i, kind in enumerate((pa.binary(), pa.int64(), pa.int64())))
         at = texts.schema.get_field_index("text")
-        kept = texts.set_column(at, "text", text.cast(pa.string())).select([f.name for f in kinds])
+        kept = texts.set_column(at, "text", text.cast(pa.string())).select(["row", "text"])
         return kept.append_column("n_words", n_words).append_column("n_removed", n_removed)
 
     found = order.mapInArrow(send, "group long, hashes binary, ids binary, row_keys binary, counts binary, words binary")
     repeats = found.groupBy("group").applyInArrow(lambda t: _repeats(t, groups), "bucket long, row_keys binary, words binary")
-    sized = keyed.withColumns({"length": F.octet_length("text"), "bucket": F.pmod("row_key", F.lit(groups))})
+    sized = keyed.drop("doc_id").withColumns({"length": F.octet_length("text"), "bucket": F.pmod("row_key", F.lit(groups))})
     packed = sized.mapInArrow(pack, StructType([StructField(f.name, f.dataType) if f.name != "text" else StructField("text", BinaryType()) for f in sized.schema]))
-    result = StructType([*kinds, StructField("n_words", LongType()), StructField("n_removed", LongType())])
-    return packed.groupBy("bucket").cogroup(repeats.groupBy("bucket")).applyInArrow(cut, result)
+    result = StructType([keyed.schema["row"], StructField("text", StringType()), StructField("n_words", LongType()), StructField("n_removed", LongType())])
+    shortened = packed.groupBy("bucket").cogroup(repeats.groupBy("bucket")).applyInArrow(cut, result)
+    own = [F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns]
+    return shortened.select(*own, "n_words", "n_removed")
