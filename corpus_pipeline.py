@@ -27,8 +27,10 @@ def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     languages = learn_languages(docs)
     if not languages.names:
         return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
-    found = identify_languages(docs, languages)
-    return found.where("lang_pred <> 'und'").select(docs.columns)
+    # The other columns travel as one: the languages' own columns must not replace any of them.
+    row = F.struct(*(c for c in docs.columns if c != "text")).alias("row")
+    found = identify_languages(docs.select(row, "text"), languages).where("lang_pred <> 'und'")
+    return found.select(*(F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,12 +47,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the runs of 20 words that stood earlier."""
-    return remove_repeats(docs, size=20).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Documents without the runs of 20 words that stood earlier.
+
+    Null and empty texts stay as they are; of equal runs, the one with the smallest doc_id (null
+    before all) and then the earliest start stays. `n_chars`, if there, is counted anew.
+    """
+    kept = remove_repeats(docs, size=20)
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.length("text").cast("long"))
+    return kept.select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token pieces in full sequences of 2,048."""
+    """Token pieces in full sequences of 2,048.
+
+    Null and empty texts are packed as their end token alone; repeated rows are each packed.
+    """
     return pack_documents(docs, vocabulary_path(), capacity=2048, end_id=1)
 
 
