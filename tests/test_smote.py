@@ -1,4 +1,4 @@
-"""SMOTE: grid neighbour search equals brute force; counts and the segment law hold."""
+"""SMOTE: neighbour search equals brute force; counts and the segment law hold."""
 
 import math
 import random
@@ -9,31 +9,29 @@ from pyspark.sql import functions as F
 from payrisk.operators.resampling import nearest_positives, smote
 
 
-def test_grid_neighbours_equal_brute_force(spark):
+@pytest.mark.parametrize(("width", "leaf_size"), [(2, 4096), (2, 4), (19, 4096), (19, 12)])
+def test_neighbours_equal_brute_force(spark, width, leaf_size):
     rnd = random.Random(3)
-    # made-up 2-D points, with repeated vectors and a far outlier
-    pts = [(i, rnd.gauss(0, 1), rnd.gauss(0, 1)) for i in range(40)] + [(40, 0.5, 0.5), (41, 0.5, 0.5), (42, 9.0, 9.0)]
+    # made-up points in clusters, with repeated vectors, many equal values and a far outlier
+    pts = [tuple(round(rnd.gauss(3 * (i % 4), 1), 1 if c % 2 else 6) for c in range(width)) for i in range(90)]
+    pts += [pts[0], pts[0], pts[5], (0.0,) * width, (90.0,) * width]
     vec = {}
-    for i, x, y in pts:
-        vec.setdefault((x, y), []).append(i)
-    rows = [(min(ids), x, y, len(ids)) for (x, y), ids in vec.items()]
-    df = spark.createDataFrame(rows, "vid long, a double, b double, m long")
+    for i, p in enumerate(pts):
+        vec.setdefault(p, []).append(i)
+    cols = [f"x{c}" for c in range(width)]
+    rows = [(min(ids), len(ids), *p) for p, ids in vec.items()]
+    df = spark.createDataFrame([*rows, (500, 1, None, *[0.0] * (width - 1))], "vid long, m long, " + ", ".join(f"{c} double" for c in cols))
     k = 5
-    got = nearest_positives(df, ["a", "b"], k, radius=0.1)
     found = {}
-    for r in got.collect():
+    for r in nearest_positives(df, cols, k, leaf_size).collect():
         found.setdefault(r["vid"], []).append((r["rank"], r["nid"]))
-    coords = {r[0]: (r[1], r[2], r[3]) for r in rows}
-    for vid, (x, y, m) in coords.items():
+    coords = {r[0]: r[2:] for r in rows}
+    assert set(found) == set(coords)
+    for vid, x in coords.items():
         # brute force over points (a vector stands for m points; itself for m - 1)
-        cand = []
-        for nid, (x2, y2, m2) in coords.items():
-            mult = m2 - 1 if nid == vid else m2
-            cand += [(math.dist((x, y), (x2, y2)), nid)] * mult
-        cand.sort()
-        want_d = [d for d, _ in cand[:k]]
-        got_d = [math.dist((x, y), coords[n][:2]) for _, n in sorted(found[vid])]
-        assert got_d == pytest.approx(want_d)
+        want = sorted(math.dist(x, coords[n]) for n, m, *_ in rows for _ in range(m - (n == vid)))[:k]
+        assert [rank for rank, _ in sorted(found[vid])] == list(range(k))
+        assert [math.dist(x, coords[n]) for _, n in sorted(found[vid])] == pytest.approx(want)
 
 
 def test_smote_counts_and_segments(spark):
