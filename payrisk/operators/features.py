@@ -13,8 +13,9 @@ one row per payment. Windows come in three scalable forms:
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -379,33 +380,69 @@ def rolling_trend(df: DataFrame, width: int = 6) -> DataFrame:
     )
 
 
+#: The weights of the rule score's parts in its three published forms.
+RISK_WEIGHTS = {
+    "report": {"age_risk": 0.3, "velocity_risk": 0.25, "amount_risk": 0.25, "identity_risk": 0.2},
+    "technical": {"velocity_risk": 0.3, "amount_risk": 0.25, "identity_risk": 0.25, "off_hours_risk": 0.2},
+    "configured": {"velocity_risk": 0.3, "amount_risk": 0.25, "age_risk": 0.15, "merchant_risk": 0.15, "pattern_risk": 0.15},
+}
+
+
+def _risk_parts(df: DataFrame, names: Iterable[str]) -> tuple[DataFrame, dict[str, Column]]:
+    """The payments with what the named parts need, and each part as a number from 0 to 1."""
+    from payrisk.operators.rules import prior_fraud_link
+
+    d, names = with_us(df), set(names)
+    if "velocity_risk" in names:
+        d = prior_velocity(d, {"_c1h": HOUR_US})
+    if "identity_risk" in names:
+        d = identity_features(d)
+    if "off_hours_risk" in names:
+        d = business_hours(d)
+    if "merchant_risk" in names:
+        d = expanding_fraud_rate(d, "merchant_name", "_merchant_rate")
+    if "pattern_risk" in names:
+        d = prior_fraud_link(d)
+    parts = {
+        "age_risk": lambda: C.account_age_risk(C.account_age_hours(TS, ACC)),
+        "velocity_risk": lambda: F.least(F.col("_c1h") / F.lit(3.0), F.lit(1.0)),
+        "amount_risk": lambda: C.amount_risk(F.col("amount")),
+        "identity_risk": lambda: F.col("identity_mismatch").cast("double"),
+        "off_hours_risk": lambda: 1.0 - F.col("in_business_hours"),
+        "merchant_risk": lambda: F.coalesce("_merchant_rate", F.lit(0.0)),
+        "pattern_risk": lambda: F.col("ip_prior_fraud").cast("double"),
+    }
+    return d, {name: parts[name]() for name in names}
+
+
 def weighted_risk_score(
     df: DataFrame,
     weights: Mapping[str, float] | None = None,
     threshold: float = 0.5,
 ) -> DataFrame:
-    """Weighted rule score from account-age, velocity, amount and identity risk, flagged at ``threshold``.
+    """Weighted rule score of each payment, flagged at ``threshold``.
 
-    Components: age 1 under 1 h / 0.5 under 24 h; velocity ``least(c / 3, 1)``
+    Parts: age 1 under 1 h / 0.5 under 24 h; velocity ``least(c / 3, 1)``
     with ``c`` the consumer's other payments in the previous hour; amount 1
     above 10,000 / 0.5 above 5,000; identity 1 when email or phone do not
-    match. Default weights 0.3, 0.25, 0.25 and 0.2.
+    match; off hours 1 outside business hours; merchant its earlier fraud
+    rate; pattern 1 after a fraud from the same IP. ``weights`` are one of
+    :data:`RISK_WEIGHTS` (default: ``report``) or any others by part.
     """
-    weights = dict(weights or {"age_risk": 0.3, "velocity_risk": 0.25, "amount_risk": 0.25, "identity_risk": 0.2})
-    d = prior_velocity(df, {"_c1h": HOUR_US})
-    d = identity_features(d)
-    comps = {
-        "age_risk": C.account_age_risk(C.account_age_hours(TS, ACC)),
-        "velocity_risk": F.least(F.col("_c1h") / F.lit(3.0), F.lit(1.0)),
-        "amount_risk": C.amount_risk(F.col("amount")),
-        "identity_risk": F.col("identity_mismatch").cast("double"),
-    }
-    score = None
-    for name, wt in weights.items():
-        term = comps[name] * F.lit(float(wt))
-        score = term if score is None else score + term
-    d = d.withColumn("risk_score", score)
-    return d.withColumn("flagged", flag(F.col("risk_score") >= threshold)).drop("_c1h")
+    weights = dict(weights or RISK_WEIGHTS["report"])
+    d, parts = _risk_parts(df, weights)
+    d = d.withColumn("risk_score", reduce(Column.__add__, [parts[name] * F.lit(float(w)) for name, w in weights.items()]))
+    return d.withColumn("flagged", flag(F.col("risk_score") >= threshold)).drop("_c1h", "_merchant_rate")
+
+
+def risk_scores(df: DataFrame, weightings: Mapping[str, Mapping[str, float]] = RISK_WEIGHTS) -> DataFrame:
+    """``(weighting, payment_id, fraud_flag, risk_score)``: each payment's score, to 9 decimals, under each weighting."""
+    d, parts = _risk_parts(df, {name for weights in weightings.values() for name in weights})
+    scores = [
+        F.struct(F.lit(k).alias("weighting"), F.round(reduce(Column.__add__, [parts[n] * F.lit(float(w)) for n, w in weights.items()]), 9).alias("risk_score"))
+        for k, weights in weightings.items()
+    ]
+    return d.select("payment_id", C.label().alias("fraud_flag"), F.inline(F.array(*scores)))
 
 
 # --------------------------------------------------------------------------- model inputs

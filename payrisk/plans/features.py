@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrisk.functions import columns as C
 from payrisk.operators import cleaning as CL
+from payrisk.operators import evaluation as EV
 from payrisk.operators import features as FT
+from payrisk.operators.distributions import correlation_matrix as correlations
+from payrisk.session import checkpoint_root
 from payrisk.sources.tables import load_payments
 
 
@@ -140,3 +144,21 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_correlations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The numeric model inputs most positively correlated with the fraud label."""
     return FT.feature_correlations(load_payments(spark, data_dir), k)
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of every numeric model input with every other and with the fraud label."""
+    d = FT.feature_table(load_payments(spark, data_dir)).withColumn("fraud_flag", C.label())
+    d = CL.impute_median(d, ["consumer_phone_age", "merchant_account_age", "ltv", "consumer_age"])
+    checkpoint_root(spark)
+    return correlations(d.select("fraud_flag", *FT.NUMERIC_FEATURES).checkpoint(), ["fraud_flag", *FT.NUMERIC_FEATURES])
+
+
+def risk_score_comparison(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """How well each published weighting of the rule-based risk score ranks and flags fraud."""
+    checkpoint_root(spark)
+    scores = FT.risk_scores(load_payments(spark, data_dir)).checkpoint()
+    hit = F.col("risk_score") >= threshold
+    flagged = scores.groupBy("weighting").agg(F.count_if(hit).alias("flagged"), F.count_if(hit & (F.col("fraud_flag") == 1)).alias("flagged_frauds"))
+    auc = EV.roc_auc(scores, "risk_score", ["weighting"]).join(EV.average_precision(scores, "risk_score", ["weighting"]), "weighting")
+    return flagged.join(auc, "weighting").select("weighting", "roc_auc", "average_precision", "flagged", "flagged_frauds")
