@@ -34,3 +34,10 @@ def test_decisions_see_the_payments_that_inputs_look_back_on(spark, scratch):
         state(batch, epoch)
     assert seen == [{1, 2, 3}, {1, 2, 3, 4}]
     assert latest_versions(spark, state.output).count() == 4
+
+
+def test_idle_consumers_leave_the_history(spark, scratch):
+    state = VelocityState(f"{scratch}/state", idle_us=3_600_000_000)
+    for epoch, batch in enumerate(batches(spark)[:2]):
+        state(batch, epoch)
+    assert {r.payment_id for r in spark.read.parquet(state._history_path(1)).collect()} == {4}
