@@ -24,7 +24,7 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 from payrisk.llm.textbytes import WordWindows, find_sorted, pack_halves, row_chunks, text_bytes, unpack_halves, word_hashes, word_spans
 
 #: Bytes of text whose suffixes, or whose texts, meet in one task's memory.
-_GROUP_BYTES = 12 << 20
+_GROUP_BYTES = 6 << 20
 
 
 def _suffixes(column: pa.Array, size: int) -> Iterator[tuple[int, WordWindows, np.ndarray, np.ndarray, np.ndarray]]:
