@@ -30,7 +30,7 @@ _GROUP_BYTES = 6 << 20
 def _suffixes(column: pa.Array, size: int) -> Iterator[tuple[int, WordWindows, np.ndarray, np.ndarray, np.ndarray]]:
     """Per chunk of rows: first row, windows, suffix starts, the row of each start, words before each row."""
     data, offsets = text_bytes(column)
-    for a, b in row_chunks(offsets):
+    for a, b in row_chunks(offsets, 1 << 20):
         part, edges = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
         starts, ends, first = word_spans(part, edges)
         counts = np.maximum(np.diff(first) - size + 1, 0)

@@ -76,30 +76,33 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 _BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BYTE_STEP))
-_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-def powers(step: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first n powers of an odd step modulo 2**64, and their inverses."""
-    if step not in _powers or len(_powers[step][0]) < n:
-        size = max(n, 1 << 16)
-        up, down = np.full(size, step, np.uint64), np.full(size, pow(step, -1, 1 << 64), np.uint64)
-        up[0] = down[0] = 1
-        _powers[step] = np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
-    up, down = _powers[step]
-    return up[:n], down[:n]
+def powers(step: int, n: int) -> np.ndarray:
+    """The first n powers of an odd step modulo 2**64.
+
+    They are worked out anew each time: workers live long, and would otherwise hold the tables of their longest text.
+    """
+    table = np.full(n, step % (1 << 64), np.uint64)
+    table[:1] = 1
+    return np.cumprod(table, out=table)
+
+
+def inverse_powers(step: int, n: int) -> np.ndarray:
+    """The inverses of the first n powers of an odd step modulo 2**64."""
+    return powers(pow(step, -1, 1 << 64), n)
 
 
 def _running(values: np.ndarray, step: int) -> np.ndarray:
     total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers(step, len(values))[0], out=total[1:])
+    np.cumsum(values * powers(step, len(values)), out=total[1:])
     return total
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of each byte span, the same in every process."""
     total = _running(_BYTE_VALUE[data], _BYTE_STEP)
-    return mix((total[ends] - total[starts]) * powers(_BYTE_STEP, len(data) + 1)[1][starts] + (ends - starts).astype(np.uint64))
+    return mix((total[ends] - total[starts]) * inverse_powers(_BYTE_STEP, len(data) + 1)[starts] + (ends - starts).astype(np.uint64))
 
 
 class WordWindows:
@@ -107,7 +110,7 @@ class WordWindows:
 
     def __init__(self, words: np.ndarray):
         self._total = _running(words, _WORD_STEP)
-        self._back = powers(_WORD_STEP, len(words) + 1)[1]
+        self._back = inverse_powers(_WORD_STEP, len(words) + 1)
 
     def hashes(self, starts: np.ndarray, size: int) -> np.ndarray:
         """64-bit hash of the `size` words from each start."""
