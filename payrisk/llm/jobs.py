@@ -42,7 +42,8 @@ def vocabulary_path(folder: str | None = None) -> str:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each document, how many stand in runs of 20 seen earlier, and a digest of the rest."""
-    kept = remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"), size=20)
+    # Larger groups shuffle less; a job of its own has the memory for them.
+    kept = remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"), size=20, group_bytes=12 << 20)
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
