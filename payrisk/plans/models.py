@@ -20,6 +20,7 @@ from payrisk.operators import evaluation as EV
 from payrisk.operators import features as FT
 from payrisk.operators import model as MD
 from payrisk.operators import scoring as SC
+from payrisk.operators.explaining import saved_leaves, score_reasons
 from payrisk.session import checkpoint_root, scratch_path
 from payrisk.sources.sinks import long_metrics, write_csv
 from payrisk.sources.tables import load_payments, read_or_none
@@ -83,6 +84,10 @@ def _model_key(data_dir: str, cutoff: str, params: MD.BoostParams, inclusive: bo
     return hashlib.sha1(raw.encode()).hexdigest()[:16]
 
 
+def _model_path(spark: SparkSession, key: str) -> str:
+    return f"{checkpoint_root(spark)}/payrisk/models/{key}"
+
+
 def train_model(
     table: DataFrame, stats: FT.FeatureStats, data_dir: str, cutoff: str = CUTOFF, params: MD.BoostParams | None = None, inclusive: bool = False,
 ) -> MD.FraudModel:
@@ -91,7 +96,7 @@ def train_model(
     key = _model_key(data_dir, cutoff, params, inclusive)
     model = MD.fit_model(table.where(_before(cutoff, inclusive)), params, name=f"gbt_{key}")
     model.stats = stats
-    model.save(f"{checkpoint_root(table.sparkSession)}/payrisk/models/{key}")
+    model.save(_model_path(table.sparkSession, key))
     return model
 
 
@@ -101,7 +106,7 @@ def trained_model(
     """The model last saved for a data folder and these settings; trained now if there is none."""
     key = _model_key(data_dir, cutoff, params or MD.BoostParams(), inclusive)
     try:
-        return MD.FraudModel.load(f"{checkpoint_root(spark)}/payrisk/models/{key}")
+        return MD.FraudModel.load(_model_path(spark, key))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -148,6 +153,16 @@ def feature_importance(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
     return MD.feature_importance(trained_model(spark, data_dir), spark, k)
 
 
+def flagged_payment_reasons(
+    spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, threshold: float = 0.5, params: MD.BoostParams | None = None,
+) -> DataFrame:
+    """How much each of the 23 inputs raised or lowered the score of every payment that the saved holdout model flags."""
+    model = trained_model(spark, data_dir, cutoff, params)
+    leaves = saved_leaves(spark, model, _model_path(spark, _model_key(data_dir, cutoff, params or MD.BoostParams(), False)))
+    table = model_table(load_payments(spark, data_dir), model.stats)
+    return score_reasons(model, leaves, table.where(~_before(cutoff, False)), threshold)
+
+
 def future_scoring_run(
     spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, output_dir: str | None = None, threshold: float = 0.5,
 ) -> DataFrame:
