@@ -169,6 +169,20 @@ def daily_report(df: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
 
 
+def changed_figures(before: DataFrame, after: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Every figure that differs between two daily reports: ``(payment_date, figure, before, after)``.
+
+    All figures of a date that one report lacks are NULL there, and differ.
+    """
+    figures = [c for c in before.columns if c != "payment_date"]
+    old, new = (
+        report.select("payment_date", *[F.col(c).cast("double") for c in figures]).unpivot("payment_date", figures, "figure", side)
+        for report, side in ((before, "before"), (after, "after"))
+    )
+    same = F.coalesce(F.abs(F.col("before") - F.col("after")) <= tolerance, F.col("before").isNull() & F.col("after").isNull())
+    return old.join(new, ["payment_date", "figure"], "full").where(~same)
+
+
 def rescore_comparison(scores: DataFrame, payments: DataFrame, old: str = "gbt_2025_02", new: str = "gbt_2025_03", threshold: float = 0.5) -> DataFrame:
     """Compare two model versions on the payments both scored: shift of scores and flag agreement.
 

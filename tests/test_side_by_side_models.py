@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from payrisk.operators.boosting import BoostedTrees, bounded_rows, fit_side_by_side, fit_trees, load_trees, save_trees, score_side_by_side
+from payrisk.operators.boosting import BoostedTrees, bounded_rows, fit_side_by_side, fit_trees, load_trees, loss_by_round, save_trees, score_side_by_side
 from payrisk.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from payrisk.operators.model import BoostParams
 from payrisk.plans import retraining, validation
@@ -117,3 +117,31 @@ def test_merchant_models_have_exact_counts(spark, data_root, scratch):
         assert r.use_own == bool(both and r.own_ap > r.shared_ap)
         if r.use_own:
             load_trees(spark, f"{scratch}/{r.merchant_id}")
+
+
+def test_training_stops_after_rounds_without_a_new_lowest_loss():
+    assert validation.best_round([5, 4, 3, 3, 3.5, 1], 2) == (3, 5)
+    assert validation.best_round([5, 4, 3, 2], 2) == (4, 4)
+    assert validation.best_round([1, 2, 2], 50) == (1, 3)
+
+
+def test_early_stopping_keeps_the_best_round(spark, data_root, scratch):
+    params = BoostParams(rounds=60, max_depth=5, learning_rate=0.3)
+    rows = validation.early_stopping_run(spark, f"{data_root}/sf0.01", patience=8, params=params, output_dir=scratch).orderBy("round").collect()
+    chosen = [r for r in rows if r.chosen]
+    assert [r.round for r in rows] == list(range(1, len(rows) + 1)) and len(chosen) == 1
+    assert chosen[0].valid_loss == min(r.valid_loss for r in rows) and len(rows) == min(chosen[0].round + 8, 60)
+    model, facts = load_trees(spark, f"{scratch}/model")
+    assert len(model.leaves) == chosen[0].round == facts["rounds"]
+    metrics = {(r.split, r.metric): r.value for r in spark.read.parquet(f"{scratch}/metrics").collect()}
+    assert metrics["valid", "roc_auc"] >= 0.8 and ("test", "roc_auc") in metrics
+
+
+def test_loss_by_round_is_the_mean_log_loss(spark):
+    table = _inputs(800, 5)
+    model = fit_trees(table, BoostParams(rounds=4, learning_rate=0.3))
+    odds = model.log_odds(model.codes(table), [1, 2, 3, 4])
+    label = table.column("label").to_numpy()[:, None]
+    want = -np.log(np.where(label == 1, 1 / (1 + np.exp(-odds)), 1 / (1 + np.exp(odds)))).mean(0)
+    rows = spark.createDataFrame(table).repartition(5).withColumn("part", F.lit("all"))
+    assert [r.loss for r in loss_by_round(rows, model, "part").orderBy("round").collect()] == pytest.approx(want.tolist())
