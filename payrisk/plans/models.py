@@ -20,6 +20,7 @@ from payrisk.operators import evaluation as EV
 from payrisk.operators import features as FT
 from payrisk.operators import model as MD
 from payrisk.operators import scoring as SC
+from payrisk.operators.anomalies import anomaly_scores, fit_anomalies, score_limit
 from payrisk.operators.explaining import saved_leaves, score_reasons
 from payrisk.session import checkpoint_root, scratch_path
 from payrisk.sources.sinks import long_metrics, write_csv
@@ -189,6 +190,26 @@ def future_scoring_run(
     return s.select("payment_id", TS, "amount", MD.SCORE, "predicted_fraud", "risk_level")
 
 
+def unsupervised_fraud_run(
+    spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, share: float = 0.99, output_dir: str | None = None,
+) -> DataFrame:
+    """Score payments from the cutoff on by how unusual they are against all earlier ones; no label is used.
+
+    ``anomalous`` marks scores above those of at least ``share`` of the earlier payments. The
+    model, with its limit and feature statistics, is saved under ``output_dir``. Fails when no
+    payment precedes the cutoff.
+    """
+    table, stats = fitted_table(load_payments(spark, data_dir), cutoff)
+    known = table.where(_before(cutoff, False))
+    if known.isEmpty():
+        raise SplitError(f"no payment before {cutoff}")
+    model = fit_anomalies(known, stats)
+    model.limit = score_limit(anomaly_scores(model, known), share)
+    model.save(spark, f"{output_dir or scratch_path(spark, 'anomalies')}/model")
+    scored = anomaly_scores(model, table.where(~_before(cutoff, False)))
+    return scored.select("payment_id", "anomaly_score", (F.col("anomaly_score") > model.limit).alias("anomalous"))
+
+
 def append_scores(scores: DataFrame, path: str) -> DataFrame:
     """Add scores to a score table keyed by (payment_id, model_version) and return the table.
 
