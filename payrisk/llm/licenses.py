@@ -19,13 +19,64 @@ from pyspark.sql import DataFrame
 #: Plain phrases and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Templates by label: short notices, and the full wording of two short licences.
+#: The wording that the two- and three-clause BSD licences share, before and after the third clause.
+_BSD_TERMS = """redistribution and use in source and binary forms with or without modification are permitted provided that the
+following conditions are met [1] redistributions of source code must retain the above copyright notice this list of
+conditions and the following disclaimer [2] redistributions in binary form must reproduce the above copyright notice this
+list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution"""
+_BSD_DISCLAIMER = """this software is provided by {8} as is and any express or implied warranties including but not limited to the
+implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall {8} be liable for
+any direct indirect incidental special exemplary or consequential damages including but not limited to procurement of
+substitute goods or services loss of use data or profits or business interruption however caused and on any theory of
+liability whether in contract strict liability or tort including negligence or otherwise arising in any way out of the use of
+this software even if advised of the possibility of such damage"""
+
+
+def _gnu(name: str, version: str, dated: str) -> list[str]:
+    """The notices of a GNU licence in common use, and the title of its full text."""
+    later = "[or at your option any later version]"
+    terms = f"it and or modify it under the terms of the gnu {name} license"
+    return [
+        f"redistribute {terms} as published by the free software foundation [either] version {version} [of the license] {later}",
+        f"redistribute {terms} version {version} [of the license] as published by the free software foundation {later}",
+        f"gnu {name} license version {version} {dated}",
+    ]
+
+
+#: Templates by label: notices, titles of long licences, and the full wording of short ones.
 TEMPLATES = {
-    "apache-2.0": ["licensed under the apache license version 2 0"],
-    "cc-by-nc": ["licensed under [a] [creative commons] cc by nc [{2}]"],
-    "cc-by-sa": ["licensed under [a] [creative commons] cc by sa [{2}]"],
-    "gpl-2.0": ["licensed under the [terms of the] gnu general public license [as published by the free software foundation] version 2 [or any later version]"],
-    "gpl-3.0": ["licensed under the [terms of the] gnu general public license [as published by the free software foundation] version 3 [or any later version]"],
+    "agpl-3.0": _gnu("affero general public", "3", "19 november 2007"),
+    "apache-2.0": ["licensed under the apache license version 2 0", "apache license version 2 0 january 2004"],
+    "bsd-2-clause": [f"{_BSD_TERMS} {_BSD_DISCLAIMER}"],
+    "bsd-3-clause": [
+        f"""{_BSD_TERMS} [3] neither the name of {{8}} nor the names of {{8}} may be used to endorse or promote
+        products derived from this software without specific prior written permission {_BSD_DISCLAIMER}"""
+    ],
+    "cc-by": ["licensed under [a] [the] creative commons attribution [{2}] [international] license", "creative commons attribution 4 0 international public license"],
+    "cc-by-nc": [
+        "licensed under [a] [creative commons] cc by nc [{2}]",
+        "licensed under [a] [the] creative commons attribution noncommercial [{2}] [international] license",
+        "creative commons attribution noncommercial 4 0 international public license",
+    ],
+    "cc-by-sa": [
+        "licensed under [a] [creative commons] cc by sa [{2}]",
+        "licensed under [a] [the] creative commons attribution sharealike [{2}] [international] license",
+        "creative commons attribution sharealike 4 0 international public license",
+    ],
+    "gpl-2.0": [
+        "licensed under the [terms of the] gnu general public license [as published by the free software foundation] version 2 [or any later version]",
+        *_gnu("general public", "2", "june 1991"),
+    ],
+    "gpl-3.0": [
+        "licensed under the [terms of the] gnu general public license [as published by the free software foundation] version 3 [or any later version]",
+        *_gnu("general public", "3", "29 june 2007"),
+    ],
+    "lgpl-2.1": _gnu("lesser general public", "2 1", "february 1999"),
+    "lgpl-3.0": _gnu("lesser general public", "3", "29 june 2007"),
+    "mpl-2.0": [
+        "subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not distributed with this file you can obtain one at",
+        "mozilla public license version 2 0 1 definitions",
+    ],
     "mit": [
         "released under the mit license",
         "licensed under the mit license",
