@@ -15,7 +15,7 @@ from payrisk.operators import cleaning as CL
 from payrisk.operators import evaluation as EV
 from payrisk.operators import features as FT
 from payrisk.operators.distributions import correlation_matrix as correlations
-from payrisk.session import checkpoint_root
+from payrisk.session import checkpoint_root, stored
 from payrisk.sources.tables import load_payments
 
 
@@ -131,7 +131,8 @@ def weighted_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 23 model inputs per payment, categories filled and numeric gaps median-imputed."""
-    d = FT.model_inputs(FT.feature_table(load_payments(spark, data_dir)), keep=("payment_id",))
+    payments = stored(load_payments(spark, data_dir), "payments")
+    d = stored(FT.model_inputs(FT.feature_table(payments), keep=("payment_id",)), "model-inputs")
     numeric_gaps = ["consumer_phone_age", "merchant_account_age", "ltv", "consumer_age",
                     "account_age_hours", "amount_zscore", "amount_percentile",
                     "amount_rolling_mean", "account_age_hours_rolling_mean"]
