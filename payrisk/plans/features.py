@@ -149,10 +149,10 @@ def feature_correlations(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of every numeric model input with every other and with the fraud label."""
-    d = FT.feature_table(load_payments(spark, data_dir)).withColumn("fraud_flag", C.label())
-    d = CL.impute_median(d, ["consumer_phone_age", "merchant_account_age", "ltv", "consumer_age"])
-    checkpoint_root(spark)
-    return correlations(d.select("fraud_flag", *FT.NUMERIC_FEATURES).checkpoint(), ["fraud_flag", *FT.NUMERIC_FEATURES])
+    payments, gaps = stored(load_payments(spark, data_dir), "payments"), ["consumer_phone_age", "merchant_account_age", "ltv", "consumer_age"]
+    d = FT.feature_table(payments).withColumn("fraud_flag", C.label())
+    d = CL.impute_median(d, gaps, CL.median_stats(payments, gaps))
+    return correlations(stored(d.select("fraud_flag", *FT.NUMERIC_FEATURES), "numeric-inputs"), ["fraud_flag", *FT.NUMERIC_FEATURES])
 
 
 def risk_score_comparison(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
