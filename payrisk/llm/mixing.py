@@ -3,14 +3,15 @@
 A text is read as bits: each byte is a walk through the tree of a prefix code, one yes-or-no
 decision per node. Several predictors count how often each decision went which way after the last
 two, three or five bytes, in hashed tables that all learning texts fill. Their log-odds are added
-with weights that the depth in the tree selects, and a table of adaptive corrections refines the sum.
-The weights and corrections are learned online, one small batch of decisions after the other.
+with weights that the depth in the tree selects, and a table of corrections refines the sum.
+Codes, counts, and weights with corrections are learned in three passes over all learning texts. Each
+pass leaves one table of counts, whose size does not grow with the texts.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,9 @@ TABLE_BITS = 20
 _PAD = max(ORDERS)
 _GATES = 32  # depths in a tree that have weights of their own
 _SCALE = 16  # log-odds are stored as signed bytes
-_LEVELS = 32  # of log-odds in the table of corrections
+_LEVELS = 32  # of log-odds, half a unit apart, from which weights and corrections are learned
 _CHUNK = 1 << 16  # characters whose decisions fit a core's cache
-_SLICES = 8  # of a table on its way to the sum
+_SLICE = 1 << 18  # cells of a table that are summed together
 
 
 class ByteTree:
@@ -129,22 +130,34 @@ class BitMixer:
         np.clip(total, -7.7, 7.7, out=total)
         return total, nodes * _LEVELS + (2 * total + (_LEVELS // 2 + 0.5)).astype(np.int64)
 
-    def fit(self, texts: list[bytes], counts: np.ndarray, batch: int = 2048, rate: float = 0.02) -> None:
-        """Learn weights and corrections online; a decision's own count is left out of its prediction."""
-        nodes, bits, slots, _ = decisions(self.tree, texts)
-        inputs = []
-        for table, slot in zip(counts, slots, strict=True):
-            zeros, ones = table[slot, 0] - (bits == 0), table[slot, 1] - (bits == 1)
-            inputs.append((_SCALE * _log_odds(np.maximum(zeros, 0), np.maximum(ones, 0))).astype(np.float32))
-        for i in range(0, len(nodes), batch):
-            at, own = nodes[i : i + batch], [x[i : i + batch] for x in inputs]
-            mixed, level = self._mixed(at, own)
-            error = bits[i : i + batch] - 1 / (1 + np.exp(-mixed))
-            seen = np.maximum(np.bincount(at, minlength=_GATES), 1)
-            for weight, x in zip(self.weights, own, strict=True):
-                weight += (rate / _SCALE * np.bincount(at, error * x / _SCALE, _GATES) / np.sqrt(seen)).astype(np.float32)
-            missed = bits[i : i + batch] - 1 / (1 + np.exp(-self.corrections[level]))
-            np.add.at(self.corrections, level, (rate * missed).astype(np.float32))
+    def fit(self, outcomes: np.ndarray, prior: float = 32.0) -> None:
+        """Learn weights and corrections from the outcomes of all decisions by depth and levels of the predictors.
+
+        Each depth gets its likeliest weights (logistic regression by Newton's method). The plain
+        starting values weigh as much as `prior` decisions.
+        """
+        cells = np.flatnonzero(outcomes.any(1))
+        zeros, ones = outcomes[cells].T.astype(float)
+        depth, *levels = np.unravel_index(cells, (_GATES, *[_LEVELS] * len(ORDERS)))
+        inputs = (np.stack(levels, 1) - _LEVELS // 2) / 2
+        for gate in np.unique(depth):
+            own = depth == gate
+            x, n, hits = inputs[own], (zeros + ones)[own], ones[own]
+            start = self.weights[:, gate].astype(float) * _SCALE
+            weights = start.copy()
+            for _ in range(30):
+                chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+                slope = x.T @ (hits - n * chance) - prior * (weights - start)
+                bend = (x * (n * chance * (1 - chance))[:, None]).T @ x + prior * np.eye(len(ORDERS))
+                step = np.linalg.solve(bend, slope)
+                weights += step / max(1.0, 4 * np.abs(step).max())
+                if np.abs(step).max() < 1e-4:
+                    break
+            self.weights[:, gate] = weights / _SCALE
+        _, level = self._mixed(depth, (inputs * _SCALE).T.astype(np.float32))
+        hits, misses = (np.bincount(level, n, len(self.corrections)) for n in (ones, zeros))
+        before = prior / (1 + np.exp(-self.corrections))
+        self.corrections = np.log((hits + before) / (misses + prior - before)).astype(np.float32)
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         """log10 probability of each text."""
@@ -156,39 +169,67 @@ class BitMixer:
         return -np.add.reduceat(lost, edges[:-1], dtype=np.float64) / np.log(10)
 
 
-def _count(learning: DataFrame, tree: ByteTree) -> np.ndarray:
-    """Outcomes by predictor and slot over all learning texts: one set of tables leaves each core."""
+def _counted(learning: DataFrame, size: int, add_group: Callable[[np.ndarray, list[bytes]], None]) -> np.ndarray:
+    """The sum of a table of `size` counts to which `add_group` adds all learning texts; one table leaves each core."""
+    width = min(size, _SLICE)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(ORDERS), 2 << TABLE_BITS), np.uint32)
+        total = np.zeros(size, np.uint32)
         for batch in batches:
             for group in text_groups(batch.column("text").to_pylist(), _CHUNK):
-                _, bits, slots, _ = decisions(tree, [_canonical(t) for t in group])
-                for table, slot in zip(total, slots, strict=True):
-                    np.add.at(table, slot << np.uint32(1) | bits, np.uint32(1))
+                add_group(total, [_canonical(t) for t in group])
         if total.any():
-            for i, part in enumerate(total.reshape(len(ORDERS) * _SLICES, -1)):
+            for i, part in enumerate(total.reshape(-1, width)):
                 yield pa.RecordBatch.from_arrays([pa.array([i], pa.int64()), pa.array([part.tobytes()], pa.binary())], names=["slice", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
-        parts = (np.frombuffer(v.as_buffer(), np.uint32) for v in table.column("counts"))
-        total = np.zeros((2 << TABLE_BITS) // _SLICES, np.int64)
-        for part in parts:
-            total += part
-        # Halved until they fit: only the ratio of large counts matters.
-        while total.max() > 1 << 30:
-            total >>= 1
-        return pa.table({"slice": table.column("slice")[:1], "counts": pa.array([total.astype(np.uint32).tobytes()], pa.binary())})
+        total = np.zeros(width, np.int64)
+        for part in table.column("counts"):
+            total += np.frombuffer(part.as_buffer(), np.uint32)
+        return pa.table({"slice": table.column("slice")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
     cores = learning.sparkSession.sparkContext.defaultParallelism
     counted = learning.select("text").coalesce(cores).mapInArrow(run, "slice long, counts binary").groupBy("slice").applyInArrow(add, "slice long, counts binary")
-    total = np.zeros((len(ORDERS) * _SLICES, (2 << TABLE_BITS) // _SLICES), np.int64)
+    total = np.zeros((size // width, width), np.int64)
     for i, part in counted.toLocalIterator():
-        total[i] = np.frombuffer(part, np.uint32)
-    return total.reshape(len(ORDERS), -1, 2)
+        total[i] = np.frombuffer(part, np.int64)
+    return total.reshape(-1)
 
 
-def score_texts(docs: DataFrame, sample: int = 400) -> DataFrame:
+def learn_mixer(learning: DataFrame) -> BitMixer:
+    """The model of all texts (`text`)."""
+    one = np.uint32(1)
+
+    def followers(total: np.ndarray, texts: list[bytes]) -> None:
+        total += follower_counts(texts).reshape(-1).astype(np.uint32)
+
+    tree = ByteTree(_counted(learning, 1 << 16, followers).reshape(256, 256))
+
+    def outcomes(total: np.ndarray, texts: list[bytes]) -> None:
+        _, bits, slots, _ = decisions(tree, texts)
+        for table, slot in zip(total.reshape(len(ORDERS), -1), slots, strict=True):
+            np.add.at(table, slot << one | bits, one)
+
+    counts = _counted(learning, len(ORDERS) * 2 << TABLE_BITS, outcomes).reshape(len(ORDERS), -1, 2)
+    # What a predictor says of a decision without having counted it, by slot and outcome.
+    unseen = [_log_odds(np.maximum(counts[:, :, 0] - (bit == 0), 0), np.maximum(counts[:, :, 1] - (bit == 1), 0)) for bit in (0, 1)]
+    levels = np.clip(np.rint(2 * np.stack(unseen, 2)) + _LEVELS // 2, 0, _LEVELS - 1).astype(np.uint8).reshape(len(ORDERS), -1)
+    shared = learning.sparkSession.sparkContext.broadcast(levels)
+
+    def mixed(total: np.ndarray, texts: list[bytes]) -> None:
+        depth, bits, slots, _ = decisions(tree, texts)
+        cell = depth.astype(np.uint32)
+        for table, slot in zip(shared.value, slots, strict=True):
+            cell *= np.uint32(_LEVELS)
+            cell += table.take(slot << one | bits, mode="clip")
+        np.add.at(total, cell << one | bits, one)
+
+    model = BitMixer(tree, counts)
+    model.fit(_counted(learning, 2 * _GATES * _LEVELS ** len(ORDERS), mixed).reshape(-1, 2))
+    return model
+
+
+def score_texts(docs: DataFrame) -> DataFrame:
     """Score all whole texts (`doc_id`, `text`) by a model of those whose `learn` is true.
 
     A text's tokens are its white-space words with A-Z in lower case, and one end. Returns one row
@@ -196,7 +237,7 @@ def score_texts(docs: DataFrame, sample: int = 400) -> DataFrame:
     train_tokens, base_score (log10 probability under add-one word counts), score (log10
     probability of the words, single spaces and end under the mixing model) and bits_per_byte.
 
-    Every learning text is counted; only the mixing weights are fitted on about `sample` of them.
+    Everything in the model is learned from every learning text.
     Null and empty texts are an end alone; a null `learn` counts as false; repeated rows score
     alike; other columns are ignored; an empty table gives no rows.
     """
@@ -205,15 +246,7 @@ def score_texts(docs: DataFrame, sample: int = 400) -> DataFrame:
     words, totals = unigram_scores(docs)
     tokens, distinct = totals.first()
 
-    learning = docs.where("learn")
-    share = min(1.0, sample / max(learning.count(), 1))
-    some = learning.where(F.pmod("row_key", F.lit(1 << 20)) < F.lit(int(share * (1 << 20)) + 1)).orderBy("row_key").select("text")
-    texts = [_canonical(r[0]) for r in some.collect()]
-    tree = ByteTree(follower_counts(texts))
-    counts = _count(learning, tree)
-    model = BitMixer(tree, counts)
-    if texts:
-        model.fit(texts, counts)
+    model = learn_mixer(docs.where("learn"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from payrisk.llm.bpe import encode_texts
 from payrisk.llm.jobs import vocabulary_path
 from payrisk.llm.languages import identify_languages, learn_languages
 from payrisk.llm.licenses import TEMPLATES, scan_licenses
-from payrisk.llm.mixing import score_texts
+from payrisk.llm.mixing import ByteTree, follower_counts, learn_mixer, score_texts
 from payrisk.llm.packing import cutting_patterns, pack_documents
 from payrisk.llm.simhash import near_duplicates
 from payrisk.llm.substrings import remove_repeats
@@ -178,6 +178,14 @@ def test_base_scores_equal_brute_force_and_the_model_prefers_its_own_language(sp
     assert bits[100] < 2 < bits[101]
 
 
+def test_text_model_learns_from_every_text(spark):
+    texts = [_prose(i, 5) for i in range(1500)] + ["0123456789 " * 3]  # made up; digits stand in one text alone
+    model, again = (learn_mixer(spark.createDataFrame([(t,) for t in texts], "text string").repartition(n)) for n in (1, 3))
+    whole = ByteTree(follower_counts([t.strip().encode() + b"\n" for t in texts]))
+    assert np.array_equal(model.tree.sizes, whole.sizes) and np.array_equal(model.tree.steps, whole.steps)
+    assert np.array_equal(model.weights, again.weights) and np.array_equal(model.corrections, again.corrections)
+
+
 def test_licence_templates_need_all_mandatory_words(spark):
     mit = TEMPLATES["mit"][2].replace("[including the next paragraph]", "").replace("{8}", "the authors of this made up work")
     texts = ["Licensed under CC BY-NC 4.0. All rights\nreserved.", mit.upper(), mit.replace("without restriction", "with restriction"), "GNU General Public License; general public license", None, ""]
