@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 from rows import payments
 
-from payrisk.streaming.jobs import DecisionState, VelocityState, latest_versions
+from payrisk.streaming.jobs import DecisionState, VelocityState, latest_versions, read_payment_stream, run_foreach_batch
 
 
 def batches(spark):
@@ -41,3 +41,32 @@ def test_idle_consumers_leave_the_history(spark, scratch):
     for epoch, batch in enumerate(batches(spark)[:2]):
         state(batch, epoch)
     assert {r.payment_id for r in spark.read.parquet(state._history_path(1)).collect()} == {4}
+
+
+def test_batch_handlers_run_with_adaptive_execution(spark, scratch):
+    batches(spark)[0].write.parquet(f"{scratch}/landing")
+    name, seen = "spark.sql.adaptive.enabled", []
+
+    def handler(batch, epoch):
+        seen.append((batch.sparkSession.conf.get(name), batch.count()))
+
+    run_foreach_batch(read_payment_stream(spark, f"{scratch}/landing", 100), handler, f"{scratch}/checkpoint").awaitTermination()
+    assert seen == [(spark.conf.get(name), 3)] and seen[0][0] == "true"
+
+
+def test_a_batch_is_held_in_one_partition_for_each_core(spark, scratch):
+    many = batches(spark)[0].repartition(50)
+    held = VelocityState(f"{scratch}/state")._held(many)
+    assert held.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert held.count() == 3
+    held.unpersist()
+
+
+def test_payments_sharing_an_ip_with_a_late_one_are_corrected(spark, scratch):
+    pay = lambda i, t, consumer: dict(payment_id=i, adjusted_pmt_created_at=t, amount=1, hashed_consumer_id=consumer, hashed_ip="ip1")
+    state = VelocityState(f"{scratch}/state")
+    state(payments(spark, [pay(1, "2025-03-01 10:00:00", "c1"), pay(2, "2025-03-01 10:30:00", None)]), 0)
+    state(payments(spark, [pay(3, "2025-03-01 10:10:00", "c3")]), 1)
+    written = {(r.payment_id, r.epoch) for r in spark.read.parquet(state.output).collect()}
+    assert written == {(1, 0), (2, 0), (2, 1), (3, 1)}
+    assert {r.payment_id: r.ip_1h for r in latest_versions(spark, state.output).collect()} == {1: 0, 2: 2, 3: 1}
