@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 from rows import payments
 
+from payrisk.session import held
 from payrisk.streaming.jobs import DecisionState, VelocityState, latest_versions, read_payment_stream, run_foreach_batch
 
 
@@ -56,10 +57,10 @@ def test_batch_handlers_run_with_adaptive_execution(spark, scratch):
 
 def test_a_batch_is_held_in_one_partition_for_each_core(spark, scratch):
     many = batches(spark)[0].repartition(50)
-    held = VelocityState(f"{scratch}/state")._held(many)
-    assert held.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert held.count() == 3
-    held.unpersist()
+    kept = held(many)
+    assert kept.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert kept.count() == 3
+    kept.unpersist()
 
 
 def test_payments_sharing_an_ip_with_a_late_one_are_corrected(spark, scratch):
